@@ -12,3 +12,21 @@ write them, or inspect their plans with ``explain``.  Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value in Python UDF tasks.
+
+    Grouped fits and batch functions run in executor Python workers; shipping
+    the code with the task means executors need no installed copy of the package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
