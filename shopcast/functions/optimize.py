@@ -25,6 +25,11 @@ def minimize(f, x0, max_iter: int = 300, gtol: float = 1e-7, ftol: float = 1e-14
     Stops when the largest gradient component is below ``gtol``, or when two
     successive steps each improve f by less than ``ftol * (1 + |f|)``.
     """
+    with np.errstate(all="ignore"):
+        return _bfgs(f, x0, max_iter, gtol, ftol)
+
+
+def _bfgs(f, x0, max_iter, gtol, ftol):
     x = np.asarray(x0, dtype=float)
     fx = f(x)
     if not np.isfinite(fx):
