@@ -4,12 +4,14 @@ import os
 
 import pytest
 
-from shopcast.plans import reports
+from shopcast.plans import clv_jobs, ingest_jobs, reports
 from shopcast.plans.reference_sql import reference_sql
 from tests.compare import duck, rows_equal
 
 SQL = reference_sql()
-NAMES = sorted(n for n in SQL if hasattr(reports, n))
+MODULES = (reports, clv_jobs, ingest_jobs)
+JOBS = {n: getattr(m, n) for m in MODULES for n in SQL if hasattr(m, n)}
+NAMES = sorted(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -18,11 +20,11 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     if not os.path.isdir(base):
         base = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
-    got = [tuple(r) for r in getattr(reports, name)(spark, base).collect()]
+    got = [tuple(r) for r in JOBS[name](spark, base).collect()]
     want = duck(base).execute(SQL[name]).fetchall()
     ok, msg = rows_equal(got, want)
     assert ok, msg
 
 
 def test_every_sql_file_has_a_job():
-    assert set(SQL) <= {n for n in dir(reports)}
+    assert set(SQL) == set(JOBS)
