@@ -121,25 +121,41 @@ def frequency_fit(rfm: DataFrame, params: DataFrame, max_frequency: int = 7) ->
 
     Expected counts sum each customer's probability of that many repeat months
     given their age T; they depend on T only, so customers are counted per T
-    first.  The last bucket takes the remaining customers.
+    first.  The log-gamma and beta terms depend on the parameters alone and are
+    computed once on the parameter row; the last bucket takes the remaining
+    customers.
     """
+    r, alpha = F.col("r"), F.col("alpha")
+    schema = "r double, alpha double, " + ", ".join(
+        f"lc_{n} double, w1_{n} double, w2_{n} double" for n in range(max_frequency)
+    )
+
+    def constants(batches):
+        for pdf in batches:
+            pr, pa, pb = pdf["r"].to_numpy(float), pdf["a"].to_numpy(float), pdf["b"].to_numpy(float)
+            out = {"r": pr, "alpha": pdf["alpha"].to_numpy(float)}
+            lb_ab = _lbeta_np(pa, pb)
+            for n in range(max_frequency):
+                out[f"lc_{n}"] = lgamma_np(pr + n) - lgamma_np(pr) - math.lgamma(n + 1)
+                out[f"w1_{n}"] = np.exp(_lbeta_np(pa, pb + n + 1.0) - lb_ab)
+                out[f"w2_{n}"] = np.exp(_lbeta_np(pa + 1.0, pb + n) - lb_ab)
+            yield pd.DataFrame(out)
+
+    pconst = params.select("r", "alpha", "a", "b").mapInPandas(constants, schema)
     by_T = rfm.groupBy(F.col("T").cast("double").alias("_T")).agg(F.count(F.lit(1)).alias("_n"))
-    tp = by_T.crossJoin(F.broadcast(params))
-    r, alpha, a, b, T = F.col("r"), F.col("alpha"), F.col("a"), F.col("b"), F.col("_T")
-    nb = []
+    tp = by_T.crossJoin(F.broadcast(pconst))
+    T = F.col("_T")
+    probs = []
+    cum = F.lit(0.0)
     for n in range(max_frequency):
-        log_nb = lgamma(r + n) - lgamma(r) - math.lgamma(n + 1) + r * (F.log(alpha) - F.log(alpha + T))
+        log_nb = F.col(f"lc_{n}") + r * (F.log(alpha) - F.log(alpha + T))
         if n:
             log_nb = log_nb + n * (F.log(T) - F.log(alpha + T))
         zero_age = F.lit(1.0 if n == 0 else 0.0)
-        nb.append(F.when(T <= 0, zero_age).otherwise(F.exp(log_nb)))
-    lb_ab = lbeta(a, b)
-    probs = []
-    cum = F.lit(0.0)
-    for n in range(max_frequency):
-        pn = F.exp(lbeta(a, b + n + 1.0) - lb_ab) * nb[n] + F.exp(lbeta(a + 1.0, b + n) - lb_ab) * (1.0 - cum)
+        nb = F.when(T <= 0, zero_age).otherwise(F.exp(log_nb))
+        pn = F.col(f"w1_{n}") * nb + F.col(f"w2_{n}") * (1.0 - cum)
         probs.append(F.sum(F.col("_n") * pn).alias(f"e_{n}"))
-        cum = cum + nb[n]
+        cum = cum + nb
     expected = tp.agg(F.sum("_n").alias("_total"), *probs)
     actual = rfm.groupBy(
         F.least(F.col("frequency"), F.lit(max_frequency)).cast("bigint").alias("frequency")

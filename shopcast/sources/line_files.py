@@ -65,10 +65,14 @@ def parse_line_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = files.dropDuplicates(["file_name", "line_no"])
     headers = _headers(files)
     data = files.where((F.col("line_no") > 1) & (F.trim(F.col("line_text")) != ""))
-    data = data.join(headers, "file_name", "left")
-    parsed = data.withColumn("_n", _field_count(F.col("line_text"))).withColumn(
-        "_f", F.from_csv(F.col("line_text"), _POS_SCHEMA, _CSV_OPTIONS)
+    # Parse below the header join: the join keeps the parse from being inlined
+    # into every field reference above it, so each line is parsed once.
+    split = data.select(
+        "file_name", "line_no", "line_text",
+        _field_count(F.col("line_text")).alias("_n"),
+        F.from_csv(F.col("line_text"), _POS_SCHEMA, _CSV_OPTIONS).alias("_f"),
     )
+    parsed = split.join(headers, "file_name", "left")
     raw = F.array(*[F.col("_f")[f"f{i}"] for i in range(FIELDS)])
 
     def field(name):
