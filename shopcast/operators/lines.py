@@ -31,12 +31,16 @@ def with_purchase_day(raw: DataFrame, out: str = "purchase_day") -> DataFrame:
     return raw.withColumn(out, parse_day("purchase_date"))
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
+def valid_lines(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct lines with a customer and a readable day.
 
     ``purchase_date`` becomes a date.  Rows that repeat in every column but the
     load time count once; the load time is dropped.  The de-duplication is one
     shuffle on the full line key, which spreads even a dominant customer.
+
+    ``distinct=False`` skips that shuffle for callers whose results cannot
+    change when a line repeats exactly (minimum and maximum days, distinct
+    counts); the validation filter still applies.
     """
     typed = raw.select(
         "contact_id",
@@ -47,9 +51,8 @@ def valid_lines(raw: DataFrame) -> DataFrame:
         "sales_amount",
         "channel",
     )
-    return typed.where(
-        F.col("contact_id").isNotNull() & F.col("purchase_date").isNotNull()
-    ).dropDuplicates(list(LINE_KEY))
+    valid = typed.where(F.col("contact_id").isNotNull() & F.col("purchase_date").isNotNull())
+    return valid.dropDuplicates(list(LINE_KEY)) if distinct else valid
 
 
 def clean_fixed(lines: DataFrame, max_quantity: float = 50, max_amount: float = 3000) -> DataFrame:

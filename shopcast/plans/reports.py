@@ -48,7 +48,7 @@ def distinct_value_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_date_range(spark: SparkSession, base: str) -> DataFrame:
-    return pr.date_range(lines(spark, base))
+    return pr.date_range(lines(spark, base, distinct=False))
 
 
 def amount_quantity_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +89,7 @@ def quantity_outlier_test(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_daily_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
     """Distinct customers per day from HyperLogLog++ sketches (2% relative error)."""
-    return lines(spark, base).groupBy("purchase_date").agg(
+    return lines(spark, base, distinct=False).groupBy("purchase_date").agg(
         F.approx_count_distinct("contact_id", 0.02).cast("bigint").alias("customers")
     )
 
@@ -117,7 +117,7 @@ def mean_customer_quantity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_visits(spark: SparkSession, base: str) -> DataFrame:
-    return cu.first_visits(cleaned(spark, base))
+    return cu.first_visits(cleaned(spark, base, distinct=False))
 
 
 def customer_spans(spark: SparkSession, base: str) -> DataFrame:
@@ -157,20 +157,25 @@ def cohort_lines(spark: SparkSession, base: str) -> DataFrame:
     return co.cohort_lines(cleaned(spark, base))
 
 
+def _cohort_membership(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort-tagged cleaned lines without the repeat collapse: for distinct counts only."""
+    return co.cohort_lines(cleaned(spark, base, distinct=False).select("contact_id", "order_id", "purchase_date"))
+
+
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    return co.cohort_retention(cohort_lines(spark, base))
+    return co.cohort_retention(_cohort_membership(spark, base))
 
 
 def cohort_orders(spark: SparkSession, base: str) -> DataFrame:
-    return co.cohort_orders(cohort_lines(spark, base))
+    return co.cohort_orders(_cohort_membership(spark, base))
 
 
 def cohort_new_customers(spark: SparkSession, base: str) -> DataFrame:
-    return co.cohort_new_customers(cohort_lines(spark, base))
+    return co.cohort_new_customers(_cohort_membership(spark, base))
 
 
 def cohort_returning_customers(spark: SparkSession, base: str) -> DataFrame:
-    return co.cohort_returning_customers(cohort_lines(spark, base))
+    return co.cohort_returning_customers(_cohort_membership(spark, base))
 
 
 def cohort_arpu(spark: SparkSession, base: str) -> DataFrame:
@@ -208,7 +213,7 @@ def daily_quantity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_order_counts(spark: SparkSession, base: str) -> DataFrame:
-    return ts.daily_orders(cleaned(spark, base))
+    return ts.daily_orders(cleaned(spark, base, distinct=False))
 
 
 def daily_series_filled(spark: SparkSession, base: str) -> DataFrame:
