@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopcast.functions.dates import parse_day
 
@@ -64,17 +65,87 @@ def clean_fixed(lines: DataFrame, max_quantity: float = 50, max_amount: float =
     )
 
 
+SKETCH_ACCURACY = 100_000
+SKETCH_MARGIN = 10.0 / SKETCH_ACCURACY
+
+
 def quantile_row(df: DataFrame, specs: Sequence[tuple[str, float, str]], by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles as one row (per ``by`` group).
 
-    ``specs`` holds (column, probability, output name).  Spark's ``percentile``
-    interpolates at position p * (n - 1), the same rule as NumPy and DuckDB's
-    ``quantile_cont``; its buffer holds distinct values with their counts.
+    ``specs`` holds (column, probability, output name).  Each value is
+    interpolated at position p * (n - 1) between order statistics, the rule of
+    NumPy and DuckDB's ``quantile_cont``.
+
+    No task holds a whole column: a GK sketch (``percentile_approx``, rank
+    error n / SKETCH_ACCURACY) brackets each target rank with a band ten times
+    wider than its error plus two ranks; one pass counts the values below each band, another
+    builds the histogram of distinct values inside the bands, and a cumulative
+    sum over that small histogram picks the two order statistics.  Three passes
+    serve any number of specs, after one count pass that sizes the bands.
     """
-    aggs = [
-        F.percentile(F.col(c).cast("double"), F.lit(p)).alias(name) for c, p, name in specs
-    ]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    by = list(by)
+    k = len(specs)
+    xs = [F.col(c).cast("double") for c, _, _ in specs]
+    # The band edges sit two ranks beyond the sketch margin, so ranks
+    # floor(p (n - 1)) and the next one are inside it.  The smallest group's
+    # count sets that width; it is one cheap count pass.
+    counts = [F.count(x).alias(f"_cnt{i}") for i, x in enumerate(xs)]
+    per_group = df.groupBy(*by).agg(*counts) if by else df.agg(*counts)
+    smallest = per_group.agg(*[F.min(f"_cnt{i}") for i in range(k)]).first()
+    sketch_aggs = []
+    for i, (x, (_, p, _)) in enumerate(zip(xs, specs)):
+        n_min = smallest[i] or 0
+        widen = SKETCH_MARGIN + (2.0 / n_min if n_min else 1.0)
+        lo_p, hi_p = max(p - widen, 0.0), min(p + widen, 1.0)
+        b = F.percentile_approx(x, [lo_p, hi_p], SKETCH_ACCURACY)
+        sketch_aggs += [
+            F.count(x).alias(f"_n{i}"),
+            (F.min(x) if lo_p <= 0 else b[0]).alias(f"_lo{i}"),
+            (F.max(x) if hi_p >= 1 else b[1]).alias(f"_hi{i}"),
+        ]
+    sketch = df.groupBy(*by).agg(*sketch_aggs) if by else df.agg(*sketch_aggs)
+
+    def attach(left, right):
+        return left.crossJoin(F.broadcast(right)) if not by else left.join(F.broadcast(right), by)
+
+    tagged = attach(df.select(*by, *[x.alias(f"_x{i}") for i, x in enumerate(xs)]), sketch)
+    below_aggs = [F.count_if(F.col(f"_x{i}") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
+    below = tagged.groupBy(*by).agg(*below_aggs) if by else tagged.agg(*below_aggs)
+    in_band = F.filter(
+        F.array(*[
+            F.struct(F.lit(i).alias("i"), F.col(f"_x{i}").alias("x"),
+                     ((F.col(f"_x{i}") >= F.col(f"_lo{i}")) & (F.col(f"_x{i}") <= F.col(f"_hi{i}"))).alias("keep"))
+            for i in range(k)
+        ]),
+        lambda e: e["keep"],
+    )
+    hist = (
+        tagged.select(*by, F.explode(in_band).alias("_e"))
+        .groupBy(*by, F.col("_e.i").alias("_i"), F.col("_e.x").alias("_x"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(*by, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frame = sketch.crossJoin(below) if not by else sketch.join(below, by)
+    ranked = attach(hist.withColumn("_cum", F.sum("_c").over(w)), frame)
+    pick_aggs = []
+    for i, (_, p, name) in enumerate(specs):
+        mine = F.col("_i") == i
+        pos = F.lit(p) * (F.col(f"_n{i}") - 1)
+        k0 = F.floor(pos)
+        # Order statistic k (from 0) is the smallest band value whose count of
+        # values up to and including it exceeds k.
+        end = F.col(f"_below{i}") + F.col("_cum")
+        pick_aggs += [
+            F.min(F.when(mine & (end > k0), F.col("_x"))).alias(f"_v0_{i}"),
+            F.min(F.when(mine & (end > k0 + 1), F.col("_x"))).alias(f"_v1_{i}"),
+            F.first(pos - k0).alias(f"_f{i}"),
+        ]
+    picks = ranked.groupBy(*by).agg(*pick_aggs) if by else ranked.agg(*pick_aggs)
+    outs = []
+    for i, (_, _, name) in enumerate(specs):
+        v0, v1 = F.col(f"_v0_{i}"), F.coalesce(F.col(f"_v1_{i}"), F.col(f"_v0_{i}"))
+        outs.append((v0 + F.col(f"_f{i}") * (v1 - v0)).alias(name))
+    return picks.select(*by, *outs)
 
 
 def clean_percentile(
