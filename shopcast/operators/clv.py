@@ -194,6 +194,25 @@ def expected_spend(rfm: DataFrame, params: DataFrame, by: Sequence[str] = ()) ->
     return joined.withColumn("expected_spend", value).drop(*SPEND_PARAMS)
 
 
+def spend_frequency_correlation(rfm: DataFrame) -> DataFrame:
+    """Pearson correlation of frequency and mean repeat spend over repeat customers.
+
+    The spend model assumes a customer's spend per purchase is independent of
+    how often they buy; a correlation near 0 supports it.  Null with fewer than
+    two customers or a constant column.
+    """
+    rep = rfm.where((F.col("frequency") > 0) & (F.col("monetary_value") > 0))
+    x, y = F.col("frequency").cast("double"), F.col("monetary_value")
+    stats = rep.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.covar_samp(x, y).alias("_cov"),
+        F.stddev_samp(x).alias("_sx"),
+        F.stddev_samp(y).alias("_sy"),
+    )
+    ok = (F.col("customers") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return stats.select("customers", F.when(ok, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))).alias("correlation"))
+
+
 # ----------------------------------------------------------- purchase fits
 
 def _lbeta_np(u, v):

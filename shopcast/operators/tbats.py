@@ -33,6 +33,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopcast.functions.optimize import minimize
 
@@ -265,3 +266,38 @@ def forecast_tbats(
         "model",
         "aic",
     )
+
+
+def backtest(
+    series: DataFrame,
+    holdout: int = 90,
+    periods: Sequence[float] = (7, 365.25),
+    by: Sequence[str] = ("segment", "measure"),
+) -> DataFrame:
+    """Forecast accuracy on the last ``holdout`` days of each series.
+
+    Each series is cut ``holdout`` days before its end, forecast over the cut
+    days with ``forecast_tbats`` and compared with what happened: mean absolute
+    error, mean absolute error of a seasonal-naive forecast (the value a week
+    earlier) for scale, and the share of days inside the 80% and 95% bounds.
+    """
+    by = list(by)
+    ends = series.groupBy(*by).agg(F.max("purchase_date").alias("_end"))
+    cut = F.date_sub(F.col("_end"), holdout)
+    train = series.join(F.broadcast(ends), by).where(F.col("purchase_date") <= cut).drop("_end")
+    actual = series.join(F.broadcast(ends), by).where(F.col("purchase_date") > cut).select(*by, "purchase_date", "value")
+    fc = forecast_tbats(train, h=holdout, periods=periods, by=by)
+    w = Window.partitionBy(*by).orderBy("purchase_date")
+    naive = series.select(*by, "purchase_date", F.lag("value", 7).over(w).alias("naive"))
+    joined = fc.join(actual, [*by, "purchase_date"]).join(naive, [*by, "purchase_date"], "left")
+    err = F.abs(F.col("pred") - F.col("value"))
+    inside80 = ((F.col("value") >= F.col("low80")) & (F.col("value") <= F.col("high80"))).cast("double")
+    inside95 = ((F.col("value") >= F.col("low95")) & (F.col("value") <= F.col("high95"))).cast("double")
+    return joined.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(err).alias("mae"),
+        F.avg(F.abs(F.col("naive") - F.col("value"))).alias("naive_mae"),
+        F.avg(inside80).alias("coverage80"),
+        F.avg(inside95).alias("coverage95"),
+        F.first("model").alias("model"),
+    )

@@ -98,6 +98,11 @@ def churn_risk_customers(spark: SparkSession, base: str, threshold: float = 0.3)
     ).select("contact_id", "frequency", "recency", "T", "p_alive")
 
 
+def spend_frequency_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of frequency and mean repeat spend: the spend model's independence check."""
+    return clv.spend_frequency_correlation(customer_summary(spark, base))
+
+
 # Fits
 
 def fit_purchase_model(spark: SparkSession, base: str) -> DataFrame:

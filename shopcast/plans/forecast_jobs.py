@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.operators.tbats import forecast_tbats
+from shopcast.operators.tbats import backtest, forecast_tbats
 from shopcast.plans.reports import daily_series_filled
 
 
@@ -29,3 +29,8 @@ def sales_forecast_next_year(spark: SparkSession, base: str) -> DataFrame:
 def orders_forecast_next_year(spark: SparkSession, base: str) -> DataFrame:
     """Daily distinct orders of all cleaned lines for the next 365 days."""
     return _one_series(spark, base, "orders")
+
+
+def forecast_accuracy_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per segment and measure: TBATS accuracy and interval coverage on the last 90 days."""
+    return backtest(daily_series_filled(spark, base), holdout=90)

@@ -178,6 +178,11 @@ def cohort_returning_customers(spark: SparkSession, base: str) -> DataFrame:
     return co.cohort_returning_customers(_cohort_membership(spark, base))
 
 
+def cohort_retention_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Retention as a share of each cohort's size, per month of age."""
+    return co.cohort_retention_rates(_cohort_membership(spark, base))
+
+
 def cohort_arpu(spark: SparkSession, base: str) -> DataFrame:
     return co.cohort_arpu(cohort_lines(spark, base))
 

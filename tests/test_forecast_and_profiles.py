@@ -102,3 +102,17 @@ def test_histogram_bins_cover_every_value(spark):
     assert bins[0]["bin_low"] <= -2.5 and bins[-1]["bin_high"] >= 7.0
     widths = {round(b["bin_high"] - b["bin_low"], 9) for b in bins}
     assert widths == {1.0}
+
+
+def test_backtest_reports_accuracy_and_coverage(spark):
+    from shopcast.operators.tbats import backtest
+
+    rng = np.random.default_rng(11)
+    rows = [("s", "orders", t, float(40 + 8 * math.sin(2 * math.pi * t / 7) + rng.normal(0, 2))) for t in range(300)]
+    df = spark.createDataFrame(rows, "segment string, measure string, t int, value double").withColumn(
+        "purchase_date", F.date_add(F.to_date(F.lit("2013-01-01")), F.col("t"))
+    )
+    r = backtest(df, holdout=28).first()
+    assert r["days"] == 28
+    assert r["mae"] < r["naive_mae"]
+    assert 0.5 <= r["coverage95"] <= 1.0 and 0.0 <= r["coverage80"] <= r["coverage95"]
