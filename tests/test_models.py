@@ -176,3 +176,30 @@ def test_grouped_fit_equals_separate_fits(spark, sf001):
     alone = clv.fit_purchase_model(one).first()
     for k in ("r", "alpha", "a", "b"):
         assert grouped["web"][k] == pytest.approx(alone[k], rel=1e-6)
+
+
+def _bg_nll(rows, r, alpha, a, b, pen=1e-4):
+    def lbeta(x, y):
+        return math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y)
+
+    total = 0.0
+    for x, tx, T in rows:
+        ll = (math.lgamma(r + x) - math.lgamma(r) + r * math.log(alpha) - (r + x) * math.log(alpha + T)
+              + lbeta(a, b + x) - lbeta(a, b))
+        if x > 0:
+            ll += math.log(1 + a / (b + x - 1) * ((alpha + T) / (alpha + tx)) ** (r + x))
+        total += ll
+    return -total / len(rows) + pen * (r * r + alpha * alpha + a * a + b * b)
+
+
+def test_bg_fit_is_a_local_minimum(spark, sf001):
+    rfm = reports.customer_summary(spark, sf001)
+    fit = clv.fit_purchase_model(rfm, "bg").first()
+    rows = [(r[0], r[1], r[2]) for r in rfm.select("frequency", "recency", "T").collect()]
+    theta = [fit["r"], fit["alpha"], fit["a"], fit["b"]]
+    base = _bg_nll(rows, *theta)
+    for i in range(4):
+        for f in (0.99, 1.01):
+            moved = list(theta)
+            moved[i] *= f
+            assert _bg_nll(rows, *moved) > base
