@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.optimize import minimize
-from shopcast.functions.special import hyp2f1_series, lbeta, lgamma, lgamma_np, series_terms
+from shopcast.functions.special import hyp2f1_series, lgamma_np, series_terms
 
 PENALIZER = 1e-4
 PURCHASE_PARAMS = ("r", "alpha", "a", "b")

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from shopcast.functions.segments import segment_of
 from shopcast.operators import clv
 from shopcast.operators import customers as cu
+from shopcast.operators import revenue as rv
 from shopcast.operators.lines import clean_percentile
 from shopcast.plans.common import lines, model_params
 from shopcast.plans.reports import calibration_holdout_mar2013, calibration_holdout_nov2013, customer_summary
@@ -146,76 +147,41 @@ def holdout_validation_mar2013(spark: SparkSession, base: str) -> DataFrame:
 
 # Revenue prediction
 
-def _train_summary(spark: SparkSession, base: str, by=(), observe_to_cleaned: bool = False) -> DataFrame:
-    by = list(by)
-    train = lines(spark, base)
-    if by:
-        train = train.withColumn("segment", segment_of("channel"))
-    cleaned = clean_percentile(train, by=by)
-    source = cleaned if observe_to_cleaned else train
-    end_day = source.groupBy(*by).agg(F.max("purchase_date").alias("end_day"))
-    return cu.rfm_summary(cu.order_totals(cleaned, by=by), end_day=end_day, by=by)
-
-
-def _test_summary(spark: SparkSession, base: str, by=()) -> DataFrame:
-    by = list(by)
-    test = lines(spark, base, "later_lines")
-    if by:
-        test = test.withColumn("segment", segment_of("channel"))
-    return cu.rfm_summary(cu.order_totals(test, by=by), by=by, with_monetary=False)
-
-
-def _revenue(train_rfm, test_rfm, mbg, gg, by=()) -> DataFrame:
-    by = list(by)
-    spend = clv.expected_spend(train_rfm, gg, by).groupBy(*by).agg(
-        F.avg("expected_spend").alias("sales_per_transaction")
-    )
-    purchases = clv.score_purchases(test_rfm, mbg, 12, "mbg", by).groupBy(*by).agg(
-        F.sum("expected_purchases").alias("transactions")
-    )
-    if not by:
-        return spend.crossJoin(purchases).select(
-            "sales_per_transaction", "transactions",
-            (F.col("sales_per_transaction") * F.col("transactions")).alias("sales_amount"),
-        )
-    return spend, purchases
-
-
 def predict_sales(spark: SparkSession, base: str) -> DataFrame:
     """Fit both models on cleaned history; predict 12 months for the later export's customers."""
-    train = _train_summary(spark, base).persist()
-    mbg = clv.fit_purchase_model(train, "mbg").select(*clv.PURCHASE_PARAMS)
-    gg = clv.fit_spend_model(train).select(*clv.SPEND_PARAMS)
-    return _revenue(train, _test_summary(spark, base), mbg, gg)
+    return rv.predict_sales(lines(spark, base), lines(spark, base, "later_lines"))
 
 
 def predict_sales_fixed_params(spark: SparkSession, base: str) -> DataFrame:
     """As predict_sales, with the stored 'all' parameters instead of fits."""
-    train = _train_summary(spark, base)
-    return _revenue(train, _test_summary(spark, base), _params(spark, base, "mbg"), _params(spark, base, "gamma_gamma"))
+    return rv.predict_sales(
+        lines(spark, base),
+        lines(spark, base, "later_lines"),
+        mbg=_params(spark, base, "mbg"),
+        gg=_params(spark, base, "gamma_gamma"),
+    )
 
 
 def clv_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Fit both models on cleaned history and score the same customers for 12 months."""
-    train = _train_summary(spark, base, observe_to_cleaned=True).persist()
-    mbg = clv.fit_purchase_model(train, "mbg").select(*clv.PURCHASE_PARAMS)
-    gg = clv.fit_spend_model(train).select(*clv.SPEND_PARAMS)
-    return _revenue(train, train, mbg, gg)
+    return rv.predict_sales(lines(spark, base))
 
 
 def segment_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """predict_sales per channel segment, each with its own cut-offs, end days and fits."""
     by = ["segment"]
-    train = _train_summary(spark, base, by).persist()
-    test = _test_summary(spark, base, by)
+    train_lines = lines(spark, base).withColumn("segment", segment_of("channel"))
+    test_lines = lines(spark, base, "later_lines").withColumn("segment", segment_of("channel"))
+    train = rv.training_summary(train_lines, by).persist()
+    test = rv.scoring_summary(test_lines, by)
     mbg = clv.fit_purchase_model(train, "mbg", by).select("segment", *clv.PURCHASE_PARAMS)
     gg = (
         clv.fit_spend_model(train, by, strict=False)
         .where(F.col("valid"))
         .select("segment", *clv.SPEND_PARAMS)
     )
-    spend, purchases = _revenue(train, test, mbg, gg, by)
-    segments = lines(spark, base).select(segment_of("channel").alias("segment")).distinct()
+    spend, purchases = rv.revenue(train, test, mbg, gg, 12, by)
+    segments = train_lines.select("segment").distinct()
     return (
         segments.join(spend, "segment", "left")
         .join(purchases, "segment", "left")

@@ -153,3 +153,27 @@ def test_merge_is_idempotent(spark, sf001, scratch_dir):
     assert curation.current_version(spark, table) == 2
     again = curation.upsert_into(spark, table, read_order_lines(spark, sf001))
     assert again.where(F.col("source") == "history").count() == once.where(F.col("source") == "history").count()
+
+
+def test_csv_export_round_trip(spark, sf001, scratch_dir):
+    from shopcast.operators.lines import valid_lines
+    from shopcast.sources.tables import read_transactions_csv
+
+    raw = read_order_lines(spark, sf001).drop("loaded_at")
+    path = os.path.join(scratch_dir, "export")
+    raw.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    back = read_transactions_csv(spark, path)
+    assert back.schema == raw.schema
+    assert valid_lines(back).exceptAll(valid_lines(raw.withColumn("loaded_at", F.current_timestamp()))).count() == 0
+    assert valid_lines(back).count() == valid_lines(raw.withColumn("loaded_at", F.current_timestamp())).count()
+
+
+def test_pivoted_cohort_matrix(spark, sf001):
+    from shopcast.operators.cohorts import pivot_cohorts
+    from shopcast.plans import reports
+
+    long = reports.cohort_retention(spark, sf001)
+    wide = pivot_cohorts(long, "customers")
+    rows = wide.collect()
+    cells = {(r["cohort"], int(k)): r[k] for r in rows for k in wide.columns[1:] if r[k] is not None}
+    assert cells == {(r["cohort"], r["seq"]): r["customers"] for r in long.collect()}
