@@ -288,6 +288,9 @@ def fit_purchase_model(
         row.update(res)
         return pd.DataFrame([row])
 
+    if by:
+        # One CPU-bound fit per segment: keep the segments on separate tasks.
+        triples = triples.repartition(triples.sparkSession.sparkContext.defaultParallelism, *keys)
     fitted = triples.groupBy(*keys).applyInPandas(fit_group, out_schema)
     return fitted.drop("_g") if not by else fitted
 

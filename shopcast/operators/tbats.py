@@ -245,6 +245,10 @@ def forecast_tbats(
         out.update(fit_forecast_series(pdf["value"].to_numpy(float), h, periods, cand))
         return pd.DataFrame([out])
 
+    # Fits are CPU-bound on tiny inputs: an explicit partition count keeps
+    # adaptive execution from packing many fits into a few tasks.
+    parts = max(spark.sparkContext.defaultParallelism * 4, len(candidates))
+    grid = grid.repartition(parts, *by, "candidate")
     fitted = grid.groupBy(*by, "candidate").applyInPandas(fit, schema)
     best = fitted.groupBy(*by).agg(F.min_by(F.struct(*[c for c in fitted.columns if c not in by]), "aic").alias("m"))
     steps = best.select(
