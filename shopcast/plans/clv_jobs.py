@@ -22,6 +22,7 @@ def _params(spark: SparkSession, base: str, model: str, segment: str | None = "a
 # Scoring under stored parameters
 
 def expected_purchases_12m(spark: SparkSession, base: str) -> DataFrame:
+    """Activity probability and expected purchases in 12 months under the stored MBG/NBD parameters."""
     rfm = customer_summary(spark, base).drop("monetary_value")
     return clv.score_purchases(rfm, _params(spark, base, "mbg"), 12, "mbg").select(
         "contact_id", "frequency", "recency", "T", "p_alive", "expected_purchases"
@@ -29,6 +30,7 @@ def expected_purchases_12m(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bg_expected_purchases_12m(spark: SparkSession, base: str) -> DataFrame:
+    """Activity probability and expected purchases in 12 months under the stored BG/NBD parameters."""
     rfm = customer_summary(spark, base).drop("monetary_value")
     return clv.score_purchases(rfm, _params(spark, base, "bg"), 12, "bg").select(
         "contact_id", "p_alive", "expected_purchases"
@@ -43,6 +45,7 @@ def _segment_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def expected_purchases_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Expected purchases in 12 months per segment and customer, each segment with its own parameters."""
     rfm = _segment_summaries(spark, base).drop("monetary_value")
     params = _params(spark, base, "mbg", None)
     return clv.score_purchases(rfm, params, 12, "mbg", by=["segment"]).select(
@@ -51,10 +54,12 @@ def expected_purchases_by_segment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_frequency_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Actual against expected customers per repeat count under the stored parameters."""
     return clv.frequency_fit(customer_summary(spark, base), _params(spark, base, "mbg"))
 
 
 def holdout_validation_fixed_params(spark: SparkSession, base: str) -> DataFrame:
+    """Mean actual and predicted holdout purchases per calibration frequency (March 2013 split)."""
     cal = calibration_holdout_mar2013(spark, base)
     scored = clv.score_purchases(
         cal, _params(spark, base, "mbg"), "duration_holdout", "mbg", cols=("frequency_cal", "recency_cal", "T_cal")
@@ -63,6 +68,7 @@ def holdout_validation_fixed_params(spark: SparkSession, base: str) -> DataFrame
 
 
 def expected_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Expected spend per purchase under the stored spend parameters; new customers get the population mean."""
     rfm = customer_summary(spark, base)
     return clv.expected_spend(rfm, _params(spark, base, "gamma_gamma")).select(
         "contact_id", "frequency", "monetary_value", "expected_spend"
@@ -70,6 +76,7 @@ def expected_spend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_value_12m(spark: SparkSession, base: str) -> DataFrame:
+    """Expected purchases times expected spend per customer over 12 months."""
     rfm = customer_summary(spark, base)
     scored = clv.score_purchases(rfm, _params(spark, base, "mbg"), 12, "mbg")
     valued = clv.expected_spend(scored, _params(spark, base, "gamma_gamma"))
@@ -94,6 +101,7 @@ def top_customers_by_value(spark: SparkSession, base: str, n: int = 100) -> Data
 
 
 def churn_risk_customers(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Customers with two or more repeat months whose probability of being active is below ``threshold``."""
     return expected_purchases_12m(spark, base).where(
         (F.col("frequency") >= 2) & (F.col("p_alive") < threshold)
     ).select("contact_id", "frequency", "recency", "T", "p_alive")
@@ -107,19 +115,23 @@ def spend_frequency_correlation(spark: SparkSession, base: str) -> DataFrame:
 # Fits
 
 def fit_purchase_model(spark: SparkSession, base: str) -> DataFrame:
+    """MBG/NBD parameters fitted to the monthly customer summary."""
     return clv.fit_purchase_model(customer_summary(spark, base), "mbg").select(*clv.PURCHASE_PARAMS, "customers")
 
 
 def fit_bg_model(spark: SparkSession, base: str) -> DataFrame:
+    """BG/NBD parameters fitted to the monthly customer summary."""
     return clv.fit_purchase_model(customer_summary(spark, base), "bg").select(*clv.PURCHASE_PARAMS, "customers")
 
 
 def fit_purchase_model_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """One MBG/NBD fit per channel segment, all segments in parallel."""
     fitted = clv.fit_purchase_model(_segment_summaries(spark, base), "mbg", by=["segment"])
     return fitted.select("segment", *clv.PURCHASE_PARAMS, "customers")
 
 
 def fit_spend_model(spark: SparkSession, base: str) -> DataFrame:
+    """Gamma-Gamma parameters fitted to repeat customers' mean monthly spend."""
     return clv.fit_spend_model(customer_summary(spark, base)).select(*clv.SPEND_PARAMS, "customers")
 
 
@@ -138,10 +150,12 @@ def _holdout_validation_refit(spark: SparkSession, cal: DataFrame) -> DataFrame:
 
 
 def holdout_validation_nov2013(spark: SparkSession, base: str) -> DataFrame:
+    """Refit on history to 2013-11-30; mean actual and predicted purchases to 2013-12-31."""
     return _holdout_validation_refit(spark, calibration_holdout_nov2013(spark, base))
 
 
 def holdout_validation_mar2013(spark: SparkSession, base: str) -> DataFrame:
+    """Refit on history to 2013-03-31; mean actual and predicted purchases to 2013-12-31."""
     return _holdout_validation_refit(spark, calibration_holdout_mar2013(spark, base))
 
 
