@@ -67,6 +67,7 @@ def clean_fixed(lines: DataFrame, max_quantity: float = 50, max_amount: float =
 
 SKETCH_ACCURACY = 100_000
 SKETCH_MARGIN = 10.0 / SKETCH_ACCURACY
+SMALL_INPUT = SKETCH_ACCURACY // 2
 
 
 def quantile_row(df: DataFrame, specs: Sequence[tuple[str, float, str]], by: Sequence[str] = ()) -> DataFrame:
@@ -78,30 +79,28 @@ def quantile_row(df: DataFrame, specs: Sequence[tuple[str, float, str]], by: Seq
 
     No task holds a whole column: a GK sketch (``percentile_approx``, rank
     error n / SKETCH_ACCURACY) brackets each target rank with a band ten times
-    wider than its error plus two ranks; one pass counts the values below each band, another
+    wider than its error; one pass counts the values below each band, another
     builds the histogram of distinct values inside the bands, and a cumulative
     sum over that small histogram picks the two order statistics.  Three passes
-    serve any number of specs, after one count pass that sizes the bands.
+    serve any number of specs, and the plan stays lazy.
     """
     by = list(by)
     k = len(specs)
     xs = [F.col(c).cast("double") for c, _, _ in specs]
-    # The band edges sit two ranks beyond the sketch margin, so ranks
-    # floor(p (n - 1)) and the next one are inside it.  The smallest group's
-    # count sets that width; it is one cheap count pass.
-    counts = [F.count(x).alias(f"_cnt{i}") for i, x in enumerate(xs)]
-    per_group = df.groupBy(*by).agg(*counts) if by else df.agg(*counts)
-    smallest = per_group.agg(*[F.min(f"_cnt{i}") for i in range(k)]).first()
+    # The sketch's rank error is at most n / SKETCH_ACCURACY, so edges taken at
+    # p -+ SKETCH_MARGIN lie at least 9 n / SKETCH_ACCURACY ranks away from
+    # the target; from SMALL_INPUT values on that exceeds the two ranks the
+    # interpolation needs.  Smaller inputs use their whole range as the band.
     sketch_aggs = []
     for i, (x, (_, p, _)) in enumerate(zip(xs, specs)):
-        n_min = smallest[i] or 0
-        widen = SKETCH_MARGIN + (2.0 / n_min if n_min else 1.0)
-        lo_p, hi_p = max(p - widen, 0.0), min(p + widen, 1.0)
+        lo_p, hi_p = max(p - SKETCH_MARGIN, 0.0), min(p + SKETCH_MARGIN, 1.0)
         b = F.percentile_approx(x, [lo_p, hi_p], SKETCH_ACCURACY)
+        n = F.count(x)
+        big = n >= SMALL_INPUT
         sketch_aggs += [
-            F.count(x).alias(f"_n{i}"),
-            (F.min(x) if lo_p <= 0 else b[0]).alias(f"_lo{i}"),
-            (F.max(x) if hi_p >= 1 else b[1]).alias(f"_hi{i}"),
+            n.alias(f"_n{i}"),
+            (F.when(big, b[0]).otherwise(F.min(x)) if lo_p > 0 else F.min(x)).alias(f"_lo{i}"),
+            (F.when(big, b[1]).otherwise(F.max(x)) if hi_p < 1 else F.max(x)).alias(f"_hi{i}"),
         ]
     sketch = df.groupBy(*by).agg(*sketch_aggs) if by else df.agg(*sketch_aggs)
 

@@ -8,7 +8,7 @@ from shopcast.operators.lines import quantile_row
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 0.9999, 0.99995, 1.0]
 
 
-@pytest.mark.parametrize("n,seed", [(1, 0), (2, 1), (7, 2), (5000, 3), (40000, 4)])
+@pytest.mark.parametrize("n,seed", [(1, 0), (2, 1), (7, 2), (5000, 3), (40000, 4), (120000, 5)])
 def test_quantiles_match_numpy(spark, n, seed):
     rng = np.random.default_rng(seed)
     # Made-up values: heavy ties, a long tail, negatives and nulls.
