@@ -1,4 +1,4 @@
-"""Reference SQL for the named jobs that plain SQL can state.
+"""SQL statements of what the named jobs compute, where plain SQL can state it.
 
 Each ``sql/NAME.sql`` file is a DuckDB query over the tables registered as
 views under their own names; it computes what job ``NAME`` returns and serves
@@ -12,8 +12,8 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
+def sql_statements() -> dict[str, str]:
+    """Map of job name to the SQL text of what it computes."""
     out = {}
     for f in sorted(os.listdir(SQL_DIR)):
         if f.endswith(".sql"):

@@ -1,14 +1,14 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with an SQL statement returns the rows DuckDB computes from it over the same tables."""
 
 import os
 
 import pytest
 
 from shopcast.plans import clv_jobs, ingest_jobs, reports
-from shopcast.plans.reference_sql import reference_sql
+from shopcast.plans.sql_statements import sql_statements
 from tests.compare import duck, rows_equal
 
-SQL = reference_sql()
+SQL = sql_statements()
 MODULES = (reports, clv_jobs, ingest_jobs)
 JOBS = {n: getattr(m, n) for m in MODULES for n in SQL if hasattr(m, n)}
 NAMES = sorted(JOBS)
@@ -16,7 +16,7 @@ NAMES = sorted(JOBS)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_sql_statement(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     if not os.path.isdir(base):
         base = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
