@@ -324,8 +324,8 @@ def fit_spend_model(
     rfm: DataFrame,
     by: Sequence[str] = (),
     penalizer: float = PENALIZER,
-    grid: int = 48,
-    rounds: int = 4,
+    grid: int = 64,
+    rounds: int = 3,
     strict: bool = True,
 ) -> DataFrame:
     """Gamma-Gamma (p, q, v) per ``by`` group from repeat customers (x > 0, m > 0).
@@ -368,8 +368,10 @@ def fit_spend_model(
             )
             sums = []
             for k in range(grid):
-                lv = F.log(F.col(f"v{k}") + F.col("x") * F.col("m"))
-                sums += [F.sum(lv).alias(f"s1_{k}"), F.sum(F.col("x") * lv).alias(f"s2_{k}")]
+                sums += [
+                    F.expr(f"sum(ln(v{k} + x * m)) AS s1_{k}"),
+                    F.expr(f"sum(x * ln(v{k} + x * m)) AS s2_{k}"),
+                ]
             res = {tuple(r[k] for k in gkeys): r for r in rep.join(F.broadcast(vdf), gkeys).groupBy(*gkeys).agg(*sums).collect()}
             for g in groups:
                 gst = stats
