@@ -155,13 +155,15 @@ def calibration_holdout(
     calibration_end: str,
     observation_end: str,
     by: Sequence[str] = (),
+    with_sales: bool = False,
 ) -> DataFrame:
     """Summary up to ``calibration_end`` joined to active months after it.
 
     frequency_holdout counts the calendar months in (calibration_end,
     observation_end] with an order (not minus one); duration_holdout is the
     month difference of the two ends.  Customers first seen after the
-    calibration end are left out.
+    calibration end are left out.  ``with_sales`` adds sales_holdout, the
+    order total in the same window, from the same aggregate.
     """
     by = list(by)
     cal = rfm_summary(orders, observation_end=calibration_end, by=by)
@@ -175,14 +177,20 @@ def calibration_holdout(
     hold = (
         orders.where((F.col("purchase_date") > cal_end) & (F.col("purchase_date") <= obs_end))
         .groupBy(*by, "contact_id")
-        .agg(F.count_distinct(month_index("purchase_date")).alias("frequency_holdout"))
+        .agg(
+            F.count_distinct(month_index("purchase_date")).alias("frequency_holdout"),
+            *([F.sum(F.col("order_amount").cast("double")).alias("sales_holdout")] if with_sales else []),
+        )
     )
     duration = (month_index(obs_end) - month_index(cal_end)).cast("bigint")
-    return (
+    out = (
         cal.join(hold, [*by, "contact_id"], "left")
         .withColumn("frequency_holdout", F.coalesce(F.col("frequency_holdout"), F.lit(0)).cast("bigint"))
         .withColumn("duration_holdout", duration)
     )
+    if with_sales:
+        out = out.withColumn("sales_holdout", F.coalesce(F.col("sales_holdout"), F.lit(0.0)))
+    return out
 
 
 def repeat_customers(rfm: DataFrame) -> DataFrame:

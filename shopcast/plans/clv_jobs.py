@@ -206,3 +206,18 @@ def segment_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
             (F.col("sales_per_transaction") * F.coalesce("transactions", F.lit(0.0))).alias("sales_amount"),
         )
     )
+
+
+def clv_backtest_by_segment(
+    spark: SparkSession, base: str, calibration_end: str = "2013-03-31", observation_end: str = "2013-12-31"
+) -> DataFrame:
+    """Per channel segment, both models fitted on history to ``calibration_end``
+    and their holdout transactions and sales set against what the customers
+    actually bought up to ``observation_end``: how far to trust
+    segment_revenue_forecast.  Lines are percentile-cleaned per segment, as
+    there.
+    """
+    by = ["segment"]
+    segmented = lines(spark, base).withColumn("segment", segment_of("channel"))
+    orders = cu.order_totals(clean_percentile(segmented, by=by), by=by)
+    return rv.revenue_backtest(orders, calibration_end, observation_end, by).orderBy("segment")
