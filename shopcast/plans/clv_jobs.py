@@ -88,6 +88,24 @@ def customer_value_12m(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def customer_value_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """customer_value_12m per channel segment: each segment's customers scored
+    with that segment's stored purchase and spend parameters.  Segments
+    without both stored rows give no rows, as in expected_purchases_by_segment.
+    """
+    by = ["segment"]
+    rfm = _segment_summaries(spark, base)
+    scored = clv.score_purchases(rfm, _params(spark, base, "mbg", None), 12, "mbg", by=by)
+    valued = clv.expected_spend(scored, _params(spark, base, "gamma_gamma", None), by=by)
+    return valued.select(
+        "segment",
+        "contact_id",
+        "expected_purchases",
+        "expected_spend",
+        (F.col("expected_purchases") * F.col("expected_spend")).alias("expected_value"),
+    )
+
+
 def top_customers_by_value(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest expected value (ties by smaller contact_id)."""
     ranked = (

@@ -203,3 +203,25 @@ def test_bg_fit_is_a_local_minimum(spark, sf001):
             moved = list(theta)
             moved[i] *= f
             assert _bg_nll(rows, *moved) > base
+
+
+def test_segment_values_equal_separate_scoring(spark, sf001):
+    from shopcast.plans import clv_jobs
+    from shopcast.plans.common import model_params
+
+    got = clv_jobs.customer_value_by_segment(spark, sf001).toPandas()
+    stored = model_params(spark, sf001)
+    summaries = clv_jobs._segment_summaries(spark, sf001)
+    assert set(got.segment) == {"web", "app", "marketplace", "phone"}
+    for seg in sorted(set(got.segment)):
+        rfm = summaries.where(F.col("segment") == seg).drop("segment")
+        mbg = clv.stored_params(stored, "mbg", seg)
+        gg = clv.stored_params(stored, "gamma_gamma", seg).toPandas().iloc[0]
+        want = clv.score_purchases(rfm, mbg, 12, "mbg").toPandas().set_index("contact_id").sort_index()
+        mine = got[got.segment == seg].set_index("contact_id").sort_index()
+        assert list(mine.index) == list(want.index)
+        np.testing.assert_allclose(mine.expected_purchases, want.expected_purchases, rtol=1e-12)
+        den = gg.p * want.frequency + gg.q - 1.0
+        spend = (gg.p * (gg.v + want.frequency * want.monetary_value) / den).where(den > 0)
+        np.testing.assert_allclose(mine.expected_spend, spend, rtol=1e-9)
+        np.testing.assert_allclose(mine.expected_value, want.expected_purchases * spend, rtol=1e-9)
