@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopcast.functions.frames import attach_group_values
 from shopcast.functions.optimize import minimize
 from shopcast.functions.special import hyp2f1_series, lgamma_np, series_terms
 
@@ -53,8 +54,7 @@ def stored_params(params: DataFrame, model: str, segment: str | None = "all") ->
 
 
 def _attach(df: DataFrame, params: DataFrame, by: Sequence[str]) -> DataFrame:
-    by = list(by)
-    return df.crossJoin(F.broadcast(params)) if not by else df.join(F.broadcast(params), by)
+    return attach_group_values(df, params, by)
 
 
 # ------------------------------------------------------------ purchase model
@@ -143,7 +143,7 @@ def frequency_fit(rfm: DataFrame, params: DataFrame, max_frequency: int = 7) ->
 
     pconst = params.select("r", "alpha", "a", "b").mapInPandas(constants, schema)
     by_T = rfm.groupBy(F.col("T").cast("double").alias("_T")).agg(F.count(F.lit(1)).alias("_n"))
-    tp = by_T.crossJoin(F.broadcast(pconst))
+    tp = attach_group_values(by_T, pconst)
     T = F.col("_T")
     probs = []
     cum = F.lit(0.0)

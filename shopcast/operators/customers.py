@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import month_index
+from shopcast.functions.frames import attach_group_values
 
 
 def order_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +120,7 @@ def rfm_summary(
         if end_day is None:
             end_day = orders.groupBy(*by).agg(F.max("purchase_date").alias("end_day"))
         ends = end_day.select(*by, F.col("end_day").alias("_end"))
-        dated = orders.crossJoin(F.broadcast(ends)) if not by else orders.join(F.broadcast(ends), by)
+        dated = attach_group_values(orders, ends, by)
     dated = dated.where(F.col("purchase_date") <= F.col("_end"))
     monthly = dated.groupBy(*by, "contact_id", month_index("purchase_date").alias("_m")).agg(
         F.sum(F.col("order_amount").cast("double")).alias("_total"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopcast.functions.dates import parse_day
+from shopcast.functions.frames import attach_group_values
 
 LINE_KEY = (
     "contact_id",
@@ -103,11 +104,7 @@ def quantile_row(df: DataFrame, specs: Sequence[tuple[str, float, str]], by: Seq
             (F.when(big, b[1]).otherwise(F.max(x)) if hi_p < 1 else F.max(x)).alias(f"_hi{i}"),
         ]
     sketch = df.groupBy(*by).agg(*sketch_aggs) if by else df.agg(*sketch_aggs)
-
-    def attach(left, right):
-        return left.crossJoin(F.broadcast(right)) if not by else left.join(F.broadcast(right), by)
-
-    tagged = attach(df.select(*by, *[x.alias(f"_x{i}") for i, x in enumerate(xs)]), sketch)
+    tagged = attach_group_values(df.select(*by, *[x.alias(f"_x{i}") for i, x in enumerate(xs)]), sketch, by)
     below_aggs = [F.count_if(F.col(f"_x{i}") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
     below = tagged.groupBy(*by).agg(*below_aggs) if by else tagged.agg(*below_aggs)
     in_band = F.filter(
@@ -124,8 +121,8 @@ def quantile_row(df: DataFrame, specs: Sequence[tuple[str, float, str]], by: Seq
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     w = Window.partitionBy(*by, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    frame = sketch.crossJoin(below) if not by else sketch.join(below, by)
-    ranked = attach(hist.withColumn("_cum", F.sum("_c").over(w)), frame)
+    frame = attach_group_values(sketch, below, by)
+    ranked = attach_group_values(hist.withColumn("_cum", F.sum("_c").over(w)), frame, by)
     pick_aggs = []
     for i, (_, p, name) in enumerate(specs):
         mine = F.col("_i") == i
@@ -164,7 +161,7 @@ def clean_percentile(
         [("sales_amount", amount_p, "_amount_cut"), ("quantity", quantity_p, "_quantity_cut")],
         by,
     )
-    joined = lines.crossJoin(F.broadcast(cuts)) if not by else lines.join(F.broadcast(cuts), list(by))
+    joined = attach_group_values(lines, cuts, by)
     return joined.where(
         (F.col("sales_amount") > 0)
         & (F.col("sales_amount").cast("double") <= F.col("_amount_cut"))
@@ -176,7 +173,7 @@ def below_quantile(df: DataFrame, col: str, p: float = 0.75) -> DataFrame:
     """Keep rows whose ``col`` lies strictly below its p quantile; nulls are dropped."""
     cut = quantile_row(df, [(col, p, "_cut")])
     return (
-        df.crossJoin(F.broadcast(cut))
+        attach_group_values(df, cut)
         .where(F.col(col).cast("double") < F.col("_cut"))
         .drop("_cut")
     )

@@ -227,6 +227,8 @@ def forecast_tbats(
     by = list(by)
     spark = series.sparkSession
     cands = spark.createDataFrame([(i,) for i in range(len(candidates))], "candidate int")
+    # One copy of each calendar-sized series per candidate model, so that every
+    # (series, candidate) fit is its own group and runs in its own task.
     grid = series.crossJoin(F.broadcast(cands))
     schema = ", ".join(
         [f"{k} string" for k in by]
