@@ -106,7 +106,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
     """
     spark = documents.sparkSession
     shared_root(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("string"))
 
     def name(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A hash of each set, the same in any order."""
@@ -122,7 +122,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
                     ["doc_id", "text_hash", "n_shingles", "node"],
                 )
 
-    nodes = texts.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, node long").checkpoint()
+    nodes = texts.mapInArrow(describe, "doc_id long, text_hash int, n_shingles long, node long").checkpoint()
 
     def signed(texts: pa.Array) -> Iterator[tuple]:
         """Each non-empty text's set, its node and its signatures."""

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.llm.sketch import build_sketch
@@ -30,59 +30,66 @@ from shopcast.llm.text import RollingHash, chunks, covered, minima, mix, rows_of
 MOST_STRINGS = 31
 
 
-def suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes of all texts in sorted order: text index, start, and common prefix with the one before.
+def suffix_order(texts: list[bytes], groups: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes of ``least`` bytes or more in order of group and bytes.
 
-    Suffixes end with their text, so no common prefix spans two texts.
+    Returns each one's text, its start and the prefix it shares with the one
+    before; suffixes end with their text, and groups share nothing.
     """
     lengths = np.array([len(t) for t in texts], np.int64)
     offsets = np.append(0, np.cumsum(lengths))
-    width = int(lengths.max(initial=0)) or 1
+    width = int(lengths.max(initial=1))
     data = np.frombuffer(b"".join(texts) + bytes(width), np.uint8)
-    text = np.repeat(np.arange(len(texts)), lengths)
-    start = np.arange(offsets[-1]) - offsets[text]
+    counts = np.maximum(lengths - least + 1, 0)
+    text = np.repeat(np.arange(len(texts)), counts)
+    start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     left = lengths[text] - start
-    rows = np.lib.stride_tricks.sliding_window_view(data, width)[: offsets[-1]].copy()
+    rows = np.lib.stride_tricks.sliding_window_view(data, width)[offsets[text] + start].copy()
     rows[np.arange(width) >= left[:, None]] = 0
-    order = np.argsort(np.ascontiguousarray(rows).view(f"S{width}").ravel(), kind="stable")
-    rows, left = rows[order], left[order]
+    keys = np.hstack([groups[text].astype(">u8").view(np.uint8).reshape(-1, 8), rows])
+    order = np.argsort(keys.view(f"S{width + 8}").ravel(), kind="stable")
+    text, start, rows, left = text[order], start[order], rows[order], left[order]
     common = np.zeros(len(order), np.int64)
     differ = rows[1:] != rows[:-1]
     same = np.where(differ.any(1), differ.argmax(1), width)
-    common[1:] = np.minimum(same, np.minimum(left[1:], left[:-1]))
-    return text[order], start[order], common
+    common[1:] = np.where(groups[text[1:]] == groups[text[:-1]], np.minimum(same, np.minimum(left[1:], left[:-1])), 0)
+    return text, start, common
 
 
-def longest_previous_factors(owner: list[int], common: list[int]) -> list[int]:
+def longest_previous_factors(owner: np.ndarray, common: np.ndarray) -> np.ndarray:
     """For each suffix in sorted order, the longest prefix it shares with one of a smaller owner.
 
     The nearest smaller owners before and after it in suffix order share the
     longest prefixes, as common prefixes only shrink with distance.
     """
-    best = [0] * len(owner)
-    for steps, prefix in (
-        (range(len(owner)), common),
-        (range(len(owner) - 1, -1, -1), [*common[1:], 0]),
-    ):
-        stack: list[tuple[int, int]] = []
-        for i in steps:
-            shared = prefix[i]
-            while stack and stack[-1][0] >= owner[i]:
-                shared = min(shared, stack.pop()[1])
-            if stack:
-                best[i] = max(best[i], shared)
-            stack.append((owner[i], shared))
-    return best
-
-
-def repeated_strings(stretches: list[bytes], owners: np.ndarray, length: int) -> list[int]:
-    """For each stretch, a bit for every string that a stretch of a smaller owner holds."""
-    text, start, common = suffix_order(stretches)
-    factors = longest_previous_factors(owners[text].tolist(), common.tolist())
-    marks = [0] * len(stretches)
-    for t, s, factor in zip(text.tolist(), start.tolist(), factors, strict=True):
-        if factor >= length:
-            marks[t] |= 1 << s
+    before = _with_previous_smaller(owner, common)
+    after = _with_previous_smaller(owner[::-1], np.append(common[1:], 0)[::-1])
+    return np.maximum(before, after[::-1])
+
+
+def _with_previous_smaller(owner: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The prefix each suffix shares with the nearest one before it that has a smaller owner.
+
+    All suffixes step back at once.  One that meets no smaller owner takes over
+    the place that the met one has reached, so few rounds are needed.
+    """
+    owner = np.append(np.int64(-1) if not len(owner) else owner.min() - 1, owner)
+    at = np.maximum(np.arange(len(owner)) - 1, 0)
+    shared = np.append(0, common)
+    active = np.arange(1, len(owner))
+    while len(active := active[owner[at[active]] >= owner[active]]):
+        met = at[active]
+        shared[active] = np.minimum(shared[active], shared[met])
+        at[active] = at[met]
+    return shared[1:]
+
+
+def repeated_strings(stretches: list[bytes], groups: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each stretch, a bit for every string that one of its group with a smaller owner holds."""
+    text, start, common = suffix_order(stretches, groups, length)
+    found = longest_previous_factors(owners[text], common) >= length
+    marks = np.zeros(len(stretches), np.int64)
+    np.bitwise_or.at(marks, text[found], np.int64(1) << start[found])
     return marks
 
 
@@ -129,28 +136,47 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, row, starts, ends, runs, hashes in stretches(batch["text"]):
-                if not len(row):
-                    continue
+            for chunk, row, _, _, runs, hashes in stretches(batch["text"]):
                 key = batch.select(list(KEY)).slice(chunk.first, chunk.last - chunk.first).take(pa.array(row))
-                offsets = np.append(0, np.cumsum(ends - starts))
-                places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-                pieces = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chunk.data[places])]
+                columns = [pa.array(runs.view(np.int64)), pa.array(hashes.view(np.int64)), *key.columns]
+                yield pa.record_batch(columns, ["run", "stretch", *KEY])
+
+    owners = (
+        texts.mapInArrow(candidates, "run long, stretch long, doc_id long, text_hash int")
+        .groupBy("run", "stretch")
+        .agg(F.min(F.struct(*KEY)).alias("owner"))
+        .select("run", "stretch", "owner.*", F.count("*").over(Window.partitionBy("run")).alias("n"))
+    )
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes of the stretches that are asked for."""
+        for batch in batches:
+            asked_for = batch.filter(pc.is_valid(batch["asked"]))
+            for chunk, row, starts, ends, runs, hashes in stretches(asked_for["text"]):
+                rows = asked_for.slice(chunk.first, chunk.last - chunk.first)
+                asked, salt = _salted(rows["asked"], rows["asked"].flatten())
+                _, firsts = np.unique(own := hashes ^ salt[row], return_index=True)
+                firsts = firsts[np.isin(own[firsts], asked)]
+                row, starts, sizes = row[firsts], starts[firsts], (ends - starts)[firsts]
+                offsets = np.append(0, np.cumsum(sizes))
+                places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+                piece = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chunk.data[places])]
                 yield pa.record_batch(
                     [
-                        pa.array(runs.view(np.int64)),
-                        pa.array(hashes.view(np.int64)),
-                        pa.Array.from_buffers(pa.binary(), len(row), pieces),
-                        *key.columns,
+                        pa.array(runs[firsts].view(np.int64)),
+                        pa.array(hashes[firsts].view(np.int64)),
+                        pa.Array.from_buffers(pa.binary(), len(row), piece),
+                        *rows.select(list(KEY)).take(pa.array(row)).columns,
                     ],
                     ["run", "stretch", "piece", *KEY],
                 )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Groups arrive whole and sorted; those of one stretch have nothing earlier to find."""
+        """Rows arrive sorted by run; only whole groups are judged."""
         rest = None
         for batch in batches:
-            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
             runs = table["run"].to_numpy()
             whole = int(np.searchsorted(runs, runs[-1])) if len(runs) else 0
             rest = table.slice(whole)
@@ -161,24 +187,24 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     def judged(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not len(table):
             return
-        runs = table["run"].to_numpy()
-        bounds = np.append(np.flatnonzero(np.diff(runs, prepend=runs[0] - 1)), len(runs))
-        marks = np.zeros(len(runs), np.int64)
+        groups = np.cumsum(np.diff(table["run"].to_numpy(), prepend=0) != 0)
         ids, texts = pc.fill_null(table["doc_id"], 0).to_numpy(), table["text_hash"].to_numpy()
         owners = np.cumsum((np.diff(ids, prepend=0) != 0) | (np.diff(texts, prepend=0) != 0))
-        for low in np.flatnonzero(np.diff(bounds) > 1):
-            low, high = bounds[low], bounds[low + 1]
-            marks[low:high] = repeated_strings(table["piece"].slice(low, high - low).to_pylist(), owners[low:high], length)
-        yield from table.select([*KEY, "stretch"]).append_column("marks", pa.array(marks)).to_batches()
-
-    notes = (
-        texts.mapInArrow(candidates, "run long, stretch long, piece binary, doc_id long, text_hash long")
-        .groupBy("run", "stretch")
-        .agg(F.min(F.struct(*KEY)).alias("owner"), F.first("piece").alias("piece"))
-        .select("run", "stretch", "piece", "owner.*")
+        marks = repeated_strings(table["piece"].to_pylist(), groups, owners, length)
+        table = table.select([*KEY, "stretch"]).append_column("marks", pa.array(marks))
+        yield from table.filter(pa.array(marks != 0)).to_batches()
+
+    asked = owners.where("n > 1").groupBy(*KEY).agg(F.collect_list("stretch").alias("asked"))
+    marked = (
+        attach(texts, asked)
+        .mapInArrow(pieces, "run long, stretch long, piece binary, doc_id long, text_hash int")
         .repartition("run")
         .sortWithinPartitions("run", *KEY)
-        .mapInArrow(judge, "doc_id long, text_hash long, stretch long, marks long")
+        .mapInArrow(judge, "doc_id long, text_hash int, stretch long, marks long")
+    )
+    notes = (
+        owners.select(*KEY, "stretch", F.lit(0).cast("long").alias("marks"))
+        .union(marked)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("stretch", "marks")).alias("notes"))
     )
@@ -189,14 +215,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
                 n = chunk.last - chunk.first
                 notes = batch["notes"].slice(chunk.first, n)
                 told = notes.flatten()
-                told_row = np.repeat(np.arange(n), np.asarray(notes.value_lengths().fill_null(0)))
-                salt = mix(np.arange(n, dtype=np.uint64))
-                names = np.asarray(pc.struct_field(told, "stretch")).view(np.uint64) ^ salt[told_row]
-                order = np.argsort(names)
-                names, marks = names[order], np.asarray(pc.struct_field(told, "marks"))[order]
+                names, salt = _salted(notes, pc.struct_field(told, "stretch"))
+                marks = np.asarray(pc.struct_field(told, "marks"))
+                order = np.lexsort((marks, names))
+                names, marks = names[order], marks[order]
                 own = hashes ^ salt[row]
-                at = np.minimum(np.searchsorted(names, own), max(len(names) - 1, 0))
-                mine = names[at] == own if len(names) else np.zeros(len(own), bool)
+                at = np.searchsorted(names, own, "right") - 1
+                mine = (at >= 0) & (names[at] == own) if len(names) else np.zeros(len(own), bool)
                 bits = np.where(mine, marks[at] if len(names) else 0, -1)
                 strings = starts[:, None] + np.arange(MOST_STRINGS)
                 gone = (bits[:, None] >> np.arange(MOST_STRINGS) & 1 == 1) & (strings + length <= ends[:, None])
@@ -220,3 +245,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
                 )
 
     return attach(texts, notes).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def _salted(lists: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes from lists, each joined with a salt of its row, and the salts."""
+    salt = mix(np.arange(len(lists), dtype=np.uint64))
+    sizes = np.asarray(pc.fill_null(lists.value_lengths(), 0))
+    return np.asarray(hashes).view(np.uint64) ^ np.repeat(salt, sizes), salt

@@ -16,7 +16,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def keyed(documents: DataFrame) -> DataFrame:
     """doc_id, text_hash and text of each row; other columns are left out."""
-    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("string"))
 
 
 def attach(rows: DataFrame, notes: DataFrame) -> DataFrame:

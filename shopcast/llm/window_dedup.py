@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.llm.sketch import build_sketch
-from shopcast.llm.tables import KEY, attach, keyed, text_bytes
+from shopcast.llm.tables import attach, keyed, text_bytes
 from shopcast.llm.text import (
     WHITE_SPACE, RollingHash, chunks, covered, minima, rows_of, windows_inside, within, word_bytes, words,
 )
@@ -56,6 +56,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
     texts = keyed(documents)
     sketch = build_sketch(texts.select("text"), chosen_runs, text_bytes(texts) // 30)
 
+    # A place is the text hash and, in the lower half, the window's first word.
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, found, hashes, runs, windows, chosen in parts(batch["text"]):
@@ -64,23 +65,24 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
                 if not len(windows):
                     continue
                 row = rows_of(found.offsets)[windows]
-                key = batch.select(list(KEY)).slice(chunk.first, chunk.last - chunk.first).take(pa.array(row))
+                key = batch.slice(chunk.first, chunk.last - chunk.first)
+                text_hash = np.asarray(key["text_hash"]).astype(np.int64)[row]
                 yield pa.record_batch(
                     [
                         pa.array(first_hash.runs(hashes, window)[windows].view(np.int64)),
-                        pa.array(second_hash.runs(hashes, window)[windows].view(np.int64)),
-                        *key.columns,
-                        pa.array((windows - found.offsets[row]).astype(np.int32)),
+                        pa.array((second_hash.runs(hashes, window)[windows] >> np.uint64(32)).astype(np.int32)),
+                        key["doc_id"].take(pa.array(row)),
+                        pa.array((text_hash << 32) + windows - found.offsets[row]),
                     ],
-                    ["a", "b", *KEY, "start"],
+                    ["a", "b", "doc_id", "place"],
                 )
 
     firsts = (
-        texts.mapInArrow(candidates, "a long, b long, doc_id long, text_hash long, start int")
+        texts.mapInArrow(candidates, "a long, b int, doc_id long, place long")
         .groupBy("a", "b")
-        .agg(F.min(F.struct(*KEY, "start")).alias("first"))
-        .groupBy(*(F.col(f"first.{c}").alias(c) for c in KEY))
-        .agg(F.collect_list("first.start").alias("firsts"))
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"))
+        .groupBy(F.col("first.doc_id"), F.shiftright("first.place", 32).cast("int").alias("text_hash"))
+        .agg(F.collect_list(F.col("first.place").bitwiseAND(0x7FFFFFFF).cast("int")).alias("firsts"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
