@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopcast.llm.tables import KEY, keyed, matching
 from shopcast.llm.text import NOT_ALPHANUMERIC, RollingHash, chunks, lower_ascii, runs_inside, word_bytes, words
 
 #: An item with 80 % of its shingles in a segment is missed with a chance below 1 in 20,000.
 HASHES = 48
 #: Items are compared in blocks of about this many bytes, each with one pass over the documents.
 BLOCK_BYTES = 16 << 20
-FOUND = "doc_id long, item_id long, n_shingles long, n_found long"
+FOUND = "doc_id long, text_hash int, item_id long, n_shingles long, n_found long"
 
 
 def _multipliers() -> np.ndarray:
@@ -73,13 +74,13 @@ def find_test_items(documents: DataFrame, items: DataFrame, least: float = 0.8,
 
     An item (``item_id``, ``text``) counts as contained when the document has at
     least ``least`` of its distinct shingles of ``shingle`` words; case and
-    punctuation do not matter.  Returns ``doc_id``, ``item_id``, ``n_shingles``
+    punctuation do not matter.  Returns ``doc_id``, ``text_hash``, ``item_id``, ``n_shingles``
     (of the item) and ``n_found``, once per pair of rows.  Items and documents
     with fewer than ``shingle`` words, null or empty ones included, never match.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    rows = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
+    rows = keyed(documents)
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
@@ -108,8 +109,8 @@ def _search(documents: DataFrame, items: list, least: float, shingle: int) -> Da
                         out.append((chunk.first + row, items.ids[item], len(wanted), n))
                 if out:
                     rows, ids, sizes, counts = zip(*out, strict=True)
-                    columns = [batch["doc_id"].take(pa.array(rows)), *(pa.array(x, pa.int64()) for x in (ids, sizes, counts))]
-                    yield pa.record_batch(columns, ["doc_id", "item_id", "n_shingles", "n_found"])
+                    columns = [*batch.select(list(KEY)).take(pa.array(rows)).columns, *(pa.array(x, pa.int64()) for x in (ids, sizes, counts))]
+                    yield pa.record_batch(columns, [*KEY, "item_id", "n_shingles", "n_found"])
 
     return documents.mapInArrow(search, FOUND)
 
@@ -136,5 +137,4 @@ def candidates(items: Items | SimpleNamespace, multipliers: np.ndarray, hashes:
 
 def without_test_items(documents: DataFrame, items: DataFrame, least: float = 0.8, shingle: int = 5) -> DataFrame:
     """The documents, all columns kept, whose text contains no test item."""
-    leaks = find_test_items(documents, items, least, shingle).select("doc_id").distinct().withColumnRenamed("doc_id", "_leak")
-    return documents.join(leaks, F.col("doc_id").cast("long").eqNullSafe(F.col("_leak")), "left_anti")
+    return matching(documents, find_test_items(documents, items, least, shingle), "left_anti")

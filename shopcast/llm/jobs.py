@@ -19,7 +19,7 @@ from shopcast.plans.workspace import run_folder
 def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier documents hold."""
     done = suffix_dedup.remove_repeated_strings(read(spark, folder, "documents"))
-    return done.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return done.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "rest")
 
 
 def repeated_windows_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def documents_sharded(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains."""
-    return decontamination.find_test_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return decontamination.find_test_items(read(spark, folder, "documents"), read(spark, folder, "benchmark")).drop("text_hash")
 
 
 def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:

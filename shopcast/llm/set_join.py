@@ -14,7 +14,7 @@ after that are compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from shopcast.llm.components import connected_components
 from shopcast.llm.sketch import build_sketch
-from shopcast.llm.tables import text_bytes
-from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, mix, rows_of, runs_inside, word_bytes, words
+from shopcast.llm.tables import keyed, matching, text_bytes
+from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, mix, runs_inside, word_bytes, words
 from shopcast.plans.workspace import run_folder, shared_root
 
 
@@ -41,14 +41,16 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple]:
         starts, offsets = runs_inside(found.offsets, size)
         short = np.flatnonzero((np.diff(found.offsets) > 0) & (np.diff(found.offsets) < size))
         whole = rolling.spans(hashes, found.offsets[short], found.offsets[short + 1])
-        row = np.append(rows_of(offsets), short)
-        values = np.append(rolling.runs(hashes, size)[starts], whole)
-        order = np.lexsort((values, row))
-        row, values = row[order], values[order]
-        fresh = np.ones(len(row), bool)
-        fresh[1:] = (row[1:] != row[:-1]) | (values[1:] != values[:-1])
-        row, values = row[fresh], values[fresh]
-        yield chunk, values, np.searchsorted(row, np.arange(len(found.offsets)))
+        values, bounds = rolling.runs(hashes, size)[starts], offsets.copy()
+        if len(short):
+            values = np.insert(values, offsets[short], whole)
+            bounds[1:] += np.cumsum(np.isin(np.arange(len(offsets) - 1), short))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            values[low:high].sort()
+        fresh = np.ones(len(values), bool)
+        fresh[1:] = values[1:] != values[:-1]
+        fresh[bounds[:-1][np.diff(bounds) > 0]] = True
+        yield chunk, values[fresh], np.append(0, np.cumsum(fresh))[bounds]
 
 
 class Signatures:
@@ -106,7 +108,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
     """
     spark = documents.sparkSession
     shared_root(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("string"))
+    texts = keyed(documents)
 
     def name(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A hash of each set, the same in any order."""
@@ -124,14 +126,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
 
     nodes = texts.mapInArrow(describe, "doc_id long, text_hash int, n_shingles long, node long").checkpoint()
 
-    def signed(texts: pa.Array) -> Iterator[tuple]:
-        """Each non-empty text's set, its node and its signatures."""
+    def signed(texts: pa.Array, sign: bool = True) -> Iterator[tuple]:
+        """Each non-empty text's set, its node and, if wanted, its signatures."""
         signatures = Signatures(least)
         for _, values, offsets in shingle_sets(texts, shingle):
             names, mixed = name(values, offsets), np.append(np.uint64(0), np.cumsum(mix(values)))
             for i in np.flatnonzero(np.diff(offsets)):
                 low, high = offsets[i], offsets[i + 1]
-                yield values[low:high], names[i], signatures.of(values[low:high], mixed[low : high + 1])
+                yield values[low:high], names[i], signatures.of(values[low:high], mixed[low : high + 1]) if sign else None
 
     def all_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -142,40 +144,35 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
     sketch = build_sketch(once, all_signatures, text_bytes(texts) // 20)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Signatures that may occur in two documents, and each such document's set once."""
+        """Each text's signatures that may occur in two texts."""
         for batch in batches:
-            held, size = [], 0
-            for values, node, signatures in signed(batch["text"]):
-                signatures = signatures[sketch.repeated(signatures)]
-                if len(signatures):
-                    held.append((node, signatures.tobytes(), values.tobytes()))
-                    size += len(signatures) + len(values)
+            names, found, size = [], [], 0
+            for _, node, signatures in signed(batch["text"]):
+                found.append(signatures[sketch.repeated(signatures)])
+                names.append(np.full(len(found[-1]), node))
+                size += len(found[-1])
                 if size > 1 << 18:
-                    yield _columns(held)
-                    held, size = [], 0
-            if held:
-                yield _columns(held)
+                    yield _columns(found, names)
+                    names, found, size = [], [], 0
+            if size:
+                yield _columns(found, names)
 
-    folder = run_folder(spark, "near-duplicates")
-    found = once.mapInArrow(shared, "node long, signatures binary, elements binary")
-    found.groupBy("node").agg(F.first("signatures").alias("signatures"), F.first("elements").alias("elements")).write.parquet(folder)
-    sets = spark.read.parquet(folder)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, packed in zip(batch["node"].to_pylist(), batch["signatures"], strict=True):
-                signatures = np.frombuffer(packed.as_buffer(), np.int64)
-                yield pa.record_batch([pa.array(signatures), pa.array(np.full(len(signatures), node))], ["signature", "node"])
-
-    groups = sets.select("node", "signatures").mapInArrow(unpack, "signature long, node long")
-    least_node = F.min("node").over(Window.partitionBy("signature"))
-    stars = groups.select(least_node.alias("a"), F.col("node").alias("b")).where("a < b").distinct()
+    every = Window.partitionBy("signature")
+    groups = (
+        once.mapInArrow(shared, "signature long, node long")
+        .distinct()
+        .withColumns({"least": F.min("node").over(every), "most": F.max("node").over(every)})
+        .where("least < most")
+        .select("signature", "node", "least")
+        .checkpoint()
+    )
+    sets = _sets(once, groups.select("node").distinct(), lambda texts: (x[:2] for x in signed(texts, False)))
+    stars = groups.select(F.col("least").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
     compared = compare(stars, sets, least).checkpoint()
     parts = connected_components(compared.where("linked").select("a", "b"))
 
     # Sets with a common signature that are not yet in one component.
     placed = groups.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    every = Window.partitionBy("signature")
     mixed = placed.withColumns({"low": F.min("component").over(every), "high": F.max("component").over(every)}).where("low != high")
     left = mixed.select("signature", F.col("node").alias("a"), F.col("component").alias("of_a"))
     right = mixed.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
@@ -192,12 +189,43 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
     return linked.union(nodes.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", "doc_id"))
 
 
-def _columns(held: list[tuple]) -> pa.RecordBatch:
-    node, signatures, elements = zip(*held, strict=True)
-    return pa.record_batch(
-        [pa.array(node, pa.int64()), pa.array(signatures, pa.binary()), pa.array(elements, pa.binary())],
-        ["node", "signatures", "elements"],
-    )
+def keep_one_of_each(documents: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id; all columns kept.
+
+    Repeated rows leave one.  Rows that share the smallest id but not the text both stay.
+    """
+    groups = near_duplicates(documents, shingle, least)
+    kept = matching(documents, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return kept.withColumn("_text_hash", F.hash("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+
+
+def _columns(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+    signatures = np.concatenate(signatures).view(np.int64)
+    return pa.record_batch([pa.array(signatures), pa.array(np.concatenate(nodes))], ["signature", "node"])
+
+
+def _sets(texts: DataFrame, nodes: DataFrame, describe: Callable) -> DataFrame:
+    """The elements of the given nodes' sets, as a written table.
+
+    A sketch of the nodes tells each task which of its texts to send.
+    """
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.repeat(mix(batch["node"].to_numpy().view(np.uint64)), 2)
+
+    wanted = build_sketch(nodes, twice, 2 * nodes.count())
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values, node in describe(batch["text"]):
+                if wanted.repeated(mix(np.array([node]).view(np.uint64)))[0]:
+                    yield pa.record_batch([pa.array([node]), pa.array([values.tobytes()], pa.binary())], ["node", "elements"])
+
+    folder = run_folder(texts.sparkSession, "near-duplicates")
+    found = texts.mapInArrow(send, "node long, elements binary").groupBy("node").agg(F.first("elements").alias("elements"))
+    found.join(nodes, "node", "left_semi").write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
 
 
 def compare(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:

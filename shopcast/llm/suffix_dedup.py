@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.llm.sketch import build_sketch
-from shopcast.llm.tables import KEY, attach, keyed, text_bytes
+from shopcast.llm.tables import KEY, KEYED, attach, text_bytes
 from shopcast.llm.text import RollingHash, chunks, covered, minima, mix, rows_of, windows_inside
 
 #: At most this many strings choose one run, so a long integer can mark them.
 MOST_STRINGS = 31
+HELD_ROWS = 1 << 20
 
 
 def suffix_order(texts: list[bytes], groups: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,12 +94,14 @@ def repeated_strings(stretches: list[bytes], groups: np.ndarray, owners: np.ndar
     return marks
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_strings(documents: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Drop each byte covered by a ``length``-byte string that also starts in an earlier document.
 
     Earlier means a smaller ``doc_id``.  Strings are judged on the input, and
     matches never cross documents.  Returns ``doc_id``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the other bytes).
+    ``n_removed``, ``n_spans`` (removed runs), ``kept`` (the other bytes) and
+    ``rest``, all other columns of the row.  With ``whole_characters`` a
+    character stays unless all its bytes go, so ``kept`` is valid text.
 
     Null texts count as empty.  A null id comes before all others.  Rows that
     repeat in full keep the same bytes; rows that share an id but not the text
@@ -119,7 +122,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
             for _, runs, _, chosen in parts(batch["text"]):
                 yield runs[chosen[np.flatnonzero(np.diff(chosen, prepend=-1))]]
 
-    texts = keyed(documents)
+    rest = F.struct(*[c for c in documents.columns if c not in ("doc_id", "text")], F.lit(True).alias("_row"))
+    texts = documents.select(*map(F.expr, KEYED), rest.alias("rest"))
     sketch = build_sketch(texts.select("text"), chosen_runs, text_bytes(texts) // 15)
 
     def stretches(texts: pa.Array):
@@ -135,14 +139,30 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
             yield chunk, row, starts, ends, runs[chosen[firsts]], rolling.of_bytes(chunk.data, starts, ends)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches whose run may be repeated; of equal ones in a few batches only the earliest."""
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             for chunk, row, _, _, runs, hashes in stretches(batch["text"]):
                 key = batch.select(list(KEY)).slice(chunk.first, chunk.last - chunk.first).take(pa.array(row))
                 columns = [pa.array(runs.view(np.int64)), pa.array(hashes.view(np.int64)), *key.columns]
-                yield pa.record_batch(columns, ["run", "stretch", *KEY])
+                held.append(pa.record_batch(columns, ["run", "stretch", *KEY]))
+                if sum(map(len, held)) > HELD_ROWS:
+                    yield from earliest(held)
+                    held = []
+        if held:
+            yield from earliest(held)
+
+    def earliest(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        known = pc.is_valid(table["doc_id"]).to_numpy()
+        stretch = table["stretch"].to_numpy()
+        order = np.lexsort((table["text_hash"].to_numpy(), pc.fill_null(table["doc_id"], 0).to_numpy(), known, stretch))
+        firsts = order[np.flatnonzero(np.append(True, np.diff(stretch[order]) != 0)[: len(order)])]
+        yield from table.take(pa.array(firsts)).to_batches()
 
     owners = (
         texts.mapInArrow(candidates, "run long, stretch long, doc_id long, text_hash int")
+        .repartition("run")
         .groupBy("run", "stretch")
         .agg(F.min(F.struct(*KEY)).alias("owner"))
         .select("run", "stretch", "owner.*", F.count("*").over(Window.partitionBy("run")).alias("n"))
@@ -203,29 +223,33 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
         .mapInArrow(judge, "doc_id long, text_hash int, stretch long, marks long")
     )
     notes = (
-        owners.select(*KEY, "stretch", F.lit(0).cast("long").alias("marks"))
-        .union(marked)
+        owners.select(*KEY, F.col("stretch").alias("own"), F.lit(None).cast("struct<stretch:long,marks:long>").alias("mark"))
+        .union(marked.select(*KEY, F.lit(None).cast("long"), F.struct("stretch", "marks")))
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("stretch", "marks")).alias("notes"))
+        .agg(F.collect_list("own").alias("own"), F.collect_list("mark").alias("marks"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, row, starts, ends, _, hashes in stretches(batch["text"]):
                 n = chunk.last - chunk.first
-                notes = batch["notes"].slice(chunk.first, n)
-                told = notes.flatten()
-                names, salt = _salted(notes, pc.struct_field(told, "stretch"))
-                marks = np.asarray(pc.struct_field(told, "marks"))
-                order = np.lexsort((marks, names))
-                names, marks = names[order], marks[order]
-                own = hashes ^ salt[row]
-                at = np.searchsorted(names, own, "right") - 1
-                mine = (at >= 0) & (names[at] == own) if len(names) else np.zeros(len(own), bool)
-                bits = np.where(mine, marks[at] if len(names) else 0, -1)
+                own, marked = batch["own"].slice(chunk.first, n), batch["marks"].slice(chunk.first, n)
+                owned, salt = _salted(own, own.flatten())
+                notes = marked.flatten()
+                names, _ = _salted(marked, pc.struct_field(notes, "stretch"))
+                order = np.argsort(names)
+                names, marks = names[order], np.asarray(pc.struct_field(notes, "marks"))[order]
+                hashes = hashes ^ salt[row]
+                bits = np.where(np.isin(hashes, owned), 0, -1)
+                if len(names):
+                    at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
+                    bits = np.where(names[at] == hashes, marks[at], bits)
                 strings = starts[:, None] + np.arange(MOST_STRINGS)
                 gone = (bits[:, None] >> np.arange(MOST_STRINGS) & 1 == 1) & (strings + length <= ends[:, None])
                 removed = covered(len(chunk.data), strings[gone], length)
+                if whole_characters and len(removed):
+                    begins = np.flatnonzero((chunk.data & 0xC0) != 0x80)
+                    removed = np.repeat(np.logical_and.reduceat(removed, begins), np.diff(np.append(begins, len(removed))))
                 kept = np.append(0, np.cumsum(~removed))[chunk.offsets]
                 opens = removed.copy()
                 opens[1:] &= ~removed[:-1]
@@ -240,11 +264,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
                         pa.array(sizes - np.diff(kept)),
                         pa.array(np.diff(np.append(0, np.cumsum(opens))[chunk.offsets])),
                         pa.Array.from_buffers(pa.binary(), n, pieces),
+                        batch["rest"].slice(chunk.first, n),
                     ],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"],
                 )
 
-    return attach(texts, notes).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    columns = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {texts.schema['rest'].dataType.simpleString()}"
+    return attach(texts, notes).mapInArrow(cut, columns)
 
 
 def _salted(lists: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,9 +14,12 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+KEYED = ("cast(doc_id as long) doc_id", "hash(text) text_hash", "cast(text as string) text")
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """doc_id, text_hash and text of each row; other columns are left out."""
-    return documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("string"))
+    return documents.selectExpr(*KEYED)
 
 
 def attach(rows: DataFrame, notes: DataFrame) -> DataFrame:
@@ -29,3 +32,10 @@ def attach(rows: DataFrame, notes: DataFrame) -> DataFrame:
 def text_bytes(documents: DataFrame) -> int:
     """Total UTF-8 bytes of the texts, to size sketches by."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def matching(documents: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``documents``, all columns kept, whose KEY is (or, with ``left_anti``, is not) in ``keys``."""
+    keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = documents["doc_id"].cast("long").eqNullSafe(keys["_id"]) & (F.hash(documents["text"]) == keys["_hash"])
+    return documents.join(keys, same, how)
