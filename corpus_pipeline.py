@@ -35,7 +35,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut out passages that earlier documents hold; documents with nothing left go."""
     cut = suffix_dedup.remove_repeated_strings(docs, REPEATED_BYTES, whole_characters=True)
     others = [F.col(f"rest.{c}").alias(c) for c in docs.columns if c not in ("doc_id", "text")]
-    cut = cut.select("doc_id", F.decode("kept", F.lit("UTF-8")).alias("text"), *others).where(F.col("text").rlike(r"\S"))
+    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("text"), *others).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -8,8 +8,8 @@ agree.  A signature stands for a part without one of its pieces; enumerating
 the left-out piece makes similar sets share one signature for certain.
 
 Equal sets are joined first and count as one.  In each group of equal
-signatures every set is compared with one of them; sets that are still apart
-after that are compared with each other.
+signatures the sets are compared where the group's smallest set is, so the many
+groups that one family of texts shares are handled once.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, mix
 from shopcast.plans.workspace import run_folder, shared_root
 
 
+#: Stars of more sets than this are compared in several tasks.
+STAR_SETS = 1000
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple]:
     """Chunks with the sorted distinct shingle hashes of each text, and where each text's begin.
 
@@ -167,20 +171,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
         .checkpoint()
     )
     sets = _sets(once, groups.select("node").distinct(), lambda texts: (x[:2] for x in signed(texts, False)))
-    stars = groups.select(F.col("least").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
-    compared = compare(stars, sets, least).checkpoint()
-    parts = connected_components(compared.where("linked").select("a", "b"))
-
-    # Sets with a common signature that are not yet in one component.
-    placed = groups.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.withColumns({"low": F.min("component").over(every), "high": F.max("component").over(every)}).where("low != high")
-    left = mixed.select("signature", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    right = mixed.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    rest = left.join(right, "signature").where("a < b and of_a != of_b").select("a", "b").distinct()
-    rest = rest.join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    more = compare(rest, sets, least).where("linked").select("a", "b").checkpoint()
-    if not more.isEmpty():
-        parts = connected_components(more.union(parts.select("node", "component")))
+    stars = groups.select(F.col("least").alias("centre"), "node").distinct()
+    parts = connected_components(links_within(stars, sets, least))
 
     own = F.coalesce("component", "node")
     placed = nodes.where("n_shingles > 0").join(parts, "node", "left").withColumn("component", own)
@@ -228,32 +220,72 @@ def _sets(texts: DataFrame, nodes: DataFrame, describe: Callable) -> DataFrame:
     return texts.sparkSession.read.parquet(folder)
 
 
-def compare(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Tell of each pair of nodes (a, b) whether their sets are similar enough.
+def links_within(stars: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all similar sets of each star (centre, node).
 
-    Rows travel to the task of node ``a``, whose set comes first and is held
-    while those of its partners pass by.
+    Sets that share a signature are in one star, that of the smallest of them.
+    A star of more than ``STAR_SETS`` is dealt into blocks, and every two
+    blocks meet in one task.  A task returns no more links than it has sets.
     """
-    elements = sets.select("node", "elements")
-    partners = pairs.join(elements, F.col("b") == F.col("node")).select("a", "b", "elements")
-    centres = elements.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
-    rows = centres.select(F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "elements").union(partners)
+    size = F.count("*").over(Window.partitionBy("centre"))
+    dealt = (
+        stars.withColumn("blocks", F.ceil(size / STAR_SETS).cast("int"))
+        .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 or block != other")
+        .select("centre", "node", (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).alias("task"))
+    )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(0, np.uint64)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, nodes, held = None, [], []
         for batch in batches:
             found = []
-            for a, b, packed in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["elements"], strict=True):
-                other = np.frombuffer(packed.as_buffer(), np.uint64)
-                if b is None:
-                    own = other.copy()
-                    continue
-                at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-                both = int((own[at] == other).sum())
-                found.append((a, b, both >= least * (len(own) + len(other) - both) - 1e-9))
-            if found:
-                a, b, linked = zip(*found, strict=True)
-                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked)], ["a", "b", "linked"])
-
-    sorted_rows = rows.repartition("a").sortWithinPartitions("a", F.col("b").asc_nulls_first())
-    return sorted_rows.mapInArrow(verify, "a long, b long, linked boolean")
+            keys = zip(batch["centre"].to_pylist(), batch["task"].to_pylist(), strict=True)
+            for key, node, elements in zip(keys, batch["node"].to_pylist(), batch["elements"].to_pylist(), strict=True):
+                if key != now:
+                    found += [(nodes[i], nodes[j]) for i, j in similar_sets(held, least)]
+                    now, nodes, held = key, [], []
+                nodes.append(node)
+                held.append(np.frombuffer(elements, np.uint64))
+            yield _links(found)
+        yield _links([(nodes[i], nodes[j]) for i, j in similar_sets(held, least)])
+
+    rows = dealt.join(sets, "node").select("centre", "task", "node", "elements")
+    return rows.repartition("centre", "task").sortWithinPartitions("centre", "task").mapInArrow(link, "a long, b long")
+
+
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
+
+
+def similar_sets(sets: list[np.ndarray], least: float) -> list[tuple[int, int]]:
+    """Links by which all similar sets hang together.
+
+    Sets similar to the first need no comparison with each other.  Each of the
+    rest is compared with all at once, by counting who has its elements.
+    """
+    if len(sets) < 2:
+        return []
+    sizes = np.array([len(x) for x in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    holders, bounds = owners[order], np.append(0, np.cumsum(np.bincount(codes)))
+    edges = np.append(0, np.cumsum(sizes))
+
+    def similar(i: int) -> np.ndarray:
+        own = codes[edges[i] : edges[i + 1]]
+        counts = bounds[own + 1] - bounds[own]
+        places = np.arange(counts.sum()) + np.repeat(bounds[own] - (np.cumsum(counts) - counts), counts)
+        both = np.bincount(holders[places], minlength=len(sets))
+        return both >= least * (sizes + sizes[i] - both) - 1e-9
+
+    near_first = similar(0)
+    links = [(0, int(j)) for j in np.flatnonzero(near_first) if j]
+    root = np.where(near_first, 0, np.arange(len(sets)))
+    for i in np.flatnonzero(~near_first):
+        for other in np.unique(root[similar(i)]):
+            if other != root[i]:
+                links.append((int(i), int(other)))
+                root[root == other] = root[i]
+    return links

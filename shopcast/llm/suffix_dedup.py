@@ -144,7 +144,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, whole_charac
         for batch in batches:
             for chunk, row, _, _, runs, hashes in stretches(batch["text"]):
                 key = batch.select(list(KEY)).slice(chunk.first, chunk.last - chunk.first).take(pa.array(row))
-                columns = [pa.array(runs.view(np.int64)), pa.array(hashes.view(np.int64)), *key.columns]
+                # Half of a run's hash is enough to bring equal runs together.
+                columns = [pa.array((runs >> np.uint64(32)).view(np.int64).astype(np.int32)), pa.array(hashes.view(np.int64)), *key.columns]
                 held.append(pa.record_batch(columns, ["run", "stretch", *KEY]))
                 if sum(map(len, held)) > HELD_ROWS:
                     yield from earliest(held)
@@ -158,10 +159,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, whole_charac
         stretch = table["stretch"].to_numpy()
         order = np.lexsort((table["text_hash"].to_numpy(), pc.fill_null(table["doc_id"], 0).to_numpy(), known, stretch))
         firsts = order[np.flatnonzero(np.append(True, np.diff(stretch[order]) != 0)[: len(order)])]
-        yield from table.take(pa.array(firsts)).to_batches()
+        yield from table.take(pa.array(np.sort(firsts))).to_batches()
 
     owners = (
-        texts.mapInArrow(candidates, "run long, stretch long, doc_id long, text_hash int")
+        texts.mapInArrow(candidates, "run int, stretch long, doc_id long, text_hash int")
         .repartition("run")
         .groupBy("run", "stretch")
         .agg(F.min(F.struct(*KEY)).alias("owner"))
@@ -183,7 +184,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, whole_charac
                 piece = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chunk.data[places])]
                 yield pa.record_batch(
                     [
-                        pa.array(runs[firsts].view(np.int64)),
+                        pa.array((runs[firsts] >> np.uint64(32)).view(np.int64).astype(np.int32)),
                         pa.array(hashes[firsts].view(np.int64)),
                         pa.Array.from_buffers(pa.binary(), len(row), piece),
                         *rows.select(list(KEY)).take(pa.array(row)).columns,
@@ -207,7 +208,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, whole_charac
     def judged(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not len(table):
             return
-        groups = np.cumsum(np.diff(table["run"].to_numpy(), prepend=0) != 0)
+        groups = np.cumsum(np.diff(table["run"].to_numpy().astype(np.int64), prepend=0) != 0)
         ids, texts = pc.fill_null(table["doc_id"], 0).to_numpy(), table["text_hash"].to_numpy()
         owners = np.cumsum((np.diff(ids, prepend=0) != 0) | (np.diff(texts, prepend=0) != 0))
         marks = repeated_strings(table["piece"].to_pylist(), groups, owners, length)
@@ -217,7 +218,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, whole_charac
     asked = owners.where("n > 1").groupBy(*KEY).agg(F.collect_list("stretch").alias("asked"))
     marked = (
         attach(texts, asked)
-        .mapInArrow(pieces, "run long, stretch long, piece binary, doc_id long, text_hash int")
+        .mapInArrow(pieces, "run int, stretch long, piece binary, doc_id long, text_hash int")
         .repartition("run")
         .sortWithinPartitions("run", *KEY)
         .mapInArrow(judge, "doc_id long, text_hash int, stretch long, marks long")
