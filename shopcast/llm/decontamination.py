@@ -73,8 +73,8 @@ def find_test_items(documents: DataFrame, items: DataFrame, least: float = 0.8,
     """Pairs of a document and a test item that it contains.
 
     An item (``item_id``, ``text``) counts as contained when the document has at
-    least ``least`` of its distinct shingles of ``shingle`` words; case and
-    punctuation do not matter.  Returns ``doc_id``, ``text_hash``, ``item_id``, ``n_shingles``
+    least ``least`` of its distinct shingles of ``shingle`` words; the case
+    of A-Z and punctuation do not matter.  Returns ``doc_id``, ``text_hash``, ``item_id``, ``n_shingles``
     (of the item) and ``n_found``, once per pair of rows.  Items and documents
     with fewer than ``shingle`` words, null or empty ones included, never match.
     """

@@ -148,10 +148,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
     sketch = build_sketch(once, all_signatures, text_bytes(texts) // 20)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's signatures that may occur in two texts."""
+        """Each text's signatures that may occur in two texts; of equal texts in a task only the first's."""
+        sent = set()
         for batch in batches:
             names, found, size = [], [], 0
             for _, node, signatures in signed(batch["text"]):
+                if node in sent:
+                    continue
+                sent.add(node)
                 found.append(signatures[sketch.repeated(signatures)])
                 names.append(np.full(len(found[-1]), node))
                 size += len(found[-1])
@@ -164,7 +168,6 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, least: float = 0.85)
     every = Window.partitionBy("signature")
     groups = (
         once.mapInArrow(shared, "signature long, node long")
-        .distinct()
         .withColumns({"least": F.min("node").over(every), "most": F.max("node").over(every)})
         .where("least < most")
         .select("signature", "node", "least")

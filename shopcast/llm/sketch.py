@@ -64,9 +64,8 @@ def build_sketch(
                 cells = cells[~third]
                 slices = cells >> np.uint64(SLICE_BITS)
                 firsts = np.flatnonzero(np.diff(slices, prepend=np.uint64(1 << 63)))
-                low = (cells & np.uint64((1 << SLICE_BITS) - 1)).astype(np.uint16)
-                offsets = np.append(firsts, len(cells)).astype(np.int32) * 2
-                packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(low)])
+                steps, offsets = _pack((cells & np.uint64((1 << SLICE_BITS) - 1)).astype(np.int64), firsts)
+                packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(steps)])
                 yield pa.record_batch([pa.array(slices[firsts].astype(np.int32)), packed], ["slice", "cells"])
             held.clear()
 
@@ -82,7 +81,7 @@ def build_sketch(
         twice: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, cells in zip(batch["slice"].to_pylist(), batch["cells"], strict=True):
-                counts = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=1 << SLICE_BITS)
+                counts = np.bincount(_unpack(cells.as_buffer()), minlength=1 << SLICE_BITS)
                 seen = np.packbits(counts > 0)
                 if k not in once:
                     once[k], twice[k] = np.zeros_like(seen), np.zeros_like(seen)
@@ -98,3 +97,18 @@ def build_sketch(
     for k, part in slices.collect():
         bits[k * step : (k + 1) * step] = np.frombuffer(part, np.uint8)
     return RepeatSketch(rows.sparkSession.sparkContext.broadcast(bits), cell_bits)
+
+
+def _pack(cells: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps between the sorted cells of each slice in bytes; 255 means a step goes on in the next byte."""
+    steps = np.diff(cells, prepend=0)
+    steps[firsts] = cells[firsts]
+    ends = np.cumsum(steps // 255 + 1)
+    packed = np.full(ends[-1], 255, np.uint8)
+    packed[ends - 1] = steps % 255
+    return packed, np.append(0, ends[np.append(firsts[1:], len(cells)) - 1]).astype(np.int32)
+
+
+def _unpack(packed) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps != 255]
