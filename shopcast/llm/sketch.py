@@ -70,7 +70,8 @@ def build_sketch(
             held.clear()
 
         for found in hashes(batches):
-            held.append(found)
+            if len(found):
+                held.append(found)
             if sum(map(len, held)) >= _FLUSH:
                 yield from flush()
         if held:
