@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 # Layouts accepted for a purchase day, in the order they are tried.
 DAY_FORMATS = ("yyyy-MM-dd", "yyyyMMdd", "yyyy/MM/dd")
 
+# The digits of those layouts, with a year other than 0000, between white space.
+DAY_TEXT = r"^\s*((?!0000)\d{4}(?:-\d\d-\d\d|\d{4}|/\d\d/\d\d))\s*$"
+
 
 def parse_day(col: Column | str) -> Column:
     """Type a text purchase day; unreadable text becomes null."""
-    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    text = F.regexp_extract(F.col(col) if isinstance(col, str) else col, DAY_TEXT, 1)
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DAY_FORMATS])
 
 

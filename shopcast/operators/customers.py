@@ -17,12 +17,17 @@ from shopcast.functions.dates import month_index
 from shopcast.functions.frames import attach_group_values
 
 
-def order_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per (contact_id, order_id): summed amount, earliest day, line count."""
+def order_totals(lines: DataFrame, by: Sequence[str] = (), with_last_day: bool = False) -> DataFrame:
+    """One row per (contact_id, order_id): summed amount, earliest day, line count.
+
+    ``with_last_day`` adds ``last_day``, the day of the order's latest line.
+    """
+    last_day = [F.max("purchase_date").alias("last_day")] if with_last_day else []
     return lines.groupBy(*by, "contact_id", "order_id").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0).cast("decimal(28,2)")).alias("order_amount"),
         F.min("purchase_date").alias("purchase_date"),
         F.count(F.lit(1)).alias("lines"),
+        *last_day,
     )
 
 
@@ -103,8 +108,8 @@ def rfm_summary(
     ``orders`` has contact_id, order_amount and purchase_date (one row per
     order).  Orders after the observation end are dropped.  The end is, in
     order of preference, the ISO day ``observation_end``, the one-row (per
-    ``by`` group) table ``end_day`` with column ``end_day``, or the last order
-    day.  Several orders in one calendar month count as one purchase:
+    ``by`` group) table ``end_day`` with column ``end_day``, or the last line's
+    day if the orders have a ``last_day``, else the last order's.  Several orders in one calendar month count as one purchase:
 
     - frequency = active months - 1
     - recency = last active month - first active month
@@ -118,7 +123,8 @@ def rfm_summary(
         dated = orders.withColumn("_end", end)
     else:
         if end_day is None:
-            end_day = orders.groupBy(*by).agg(F.max("purchase_date").alias("end_day"))
+            day = "last_day" if "last_day" in orders.columns else "purchase_date"
+            end_day = orders.groupBy(*by).agg(F.max(day).alias("end_day"))
         ends = end_day.select(*by, F.col("end_day").alias("_end"))
         dated = attach_group_values(orders, ends, by)
     dated = dated.where(F.col("purchase_date") <= F.col("_end"))
