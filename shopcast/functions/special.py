@@ -71,12 +71,18 @@ def hyp2f1_series(a: Column, b: Column, c: Column, z: Column, terms: Column) ->
     return F.aggregate(F.sequence(F.lit(0), terms - 1), acc0, step, lambda acc: acc["total"])
 
 
-def series_terms(z: Column, tol: float = 1e-15, cap: int = 20000) -> Column:
-    """Number of 2F1 terms needed for a ratio tending to ``z``: enough for z^n < tol."""
+def series_terms(z: Column, tol: float = 1e-15, most: int = 20_000_000) -> Column:
+    """Number of 2F1 terms needed for a ratio tending to ``z``: enough for z^n < tol.
+
+    A ``z`` so close to 1 that it needs more than ``most`` raises an error.
+    """
     need = F.ceil(F.lit(math.log(tol)) / F.log(z)) + 40
-    return F.when((z <= 0) | z.isNull(), F.lit(1)).otherwise(
-        F.least(F.greatest(need, F.lit(40)), F.lit(cap))
-    ).cast("int")
+    return (
+        F.when((z <= 0) | z.isNull(), F.lit(1))
+        .when(need > most, F.raise_error(F.lit("alpha is too small for the series of expected purchases")).cast("int"))
+        .otherwise(F.greatest(need, F.lit(40)))
+        .cast("int")
+    )
 
 
 def lgamma_np(x) -> np.ndarray:

@@ -36,6 +36,12 @@ from shopcast.functions.special import hyp2f1_series, lgamma_np, series_terms
 PENALIZER = 1e-4
 PURCHASE_PARAMS = ("r", "alpha", "a", "b")
 SPEND_PARAMS = ("p", "q", "v")
+#: A spend scale this far from the mean spend, in logarithms, means that no finite one fits.
+WIDEST = 60.0
+
+
+class PurchaseModelError(ValueError):
+    """The purchase model's fit did not converge."""
 
 
 class SpendModelError(ValueError):
@@ -45,12 +51,13 @@ class SpendModelError(ValueError):
 # ---------------------------------------------------------------- parameters
 
 def stored_params(params: DataFrame, model: str, segment: str | None = "all") -> DataFrame:
-    """Rows of a stored parameter table for one model (and one segment, if given)."""
+    """Latest stored parameters of one model, per segment or for the one given."""
     names = PURCHASE_PARAMS if model in ("mbg", "bg") else SPEND_PARAMS
     rows = params.where(F.col("model") == model)
+    latest = rows.groupBy("segment").agg(F.max(F.struct("fitted_at", *names)).alias("fit")).select("segment", *[f"fit.{n}" for n in names])
     if segment is not None:
-        return rows.where(F.col("segment") == segment).select(*names).limit(1)
-    return rows.select("segment", *names)
+        return latest.where(F.col("segment") == segment).drop("segment")
+    return latest
 
 
 def _attach(df: DataFrame, params: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -268,7 +275,8 @@ def fit_purchase_model(
 
     Objective: -mean(ln L) + penalizer * (r^2 + alpha^2 + a^2 + b^2), over
     positive parameters (optimised in log space).  Customers are reduced to
-    weighted triples first; each group's triples go to one task.
+    weighted triples first; each group's triples go to one task.  A fit that
+    does not converge raises ``PurchaseModelError`` there.
     """
     by = list(by)
     triples = rfm.groupBy(*by, "frequency", "recency", "T").agg(F.count(F.lit(1)).alias("n"))
@@ -284,6 +292,8 @@ def fit_purchase_model(
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         res = fit_purchase_triples(pdf, model, penalizer)
+        if not res["converged"]:
+            raise PurchaseModelError(f"{model} fit of {res['customers']} customers did not converge")
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(res)
         return pd.DataFrame([row])
@@ -333,7 +343,8 @@ def fit_spend_model(
     Spend is divided by each group's mean m before fitting and v is reported
     in the original unit.  Objective: -mean(ln L) + penalizer * (p^2 + q^2 +
     v_scaled^2).  With ``strict`` a fit with q <= 1 raises ``SpendModelError``;
-    otherwise its row carries ``valid = false``.
+    otherwise its row carries ``valid = false``.  The range of v widens while
+    the best value lies at its edge.
     """
     by = list(by)
     spark = rfm.sparkSession
@@ -341,42 +352,40 @@ def fit_spend_model(
     gkeys = by if by else ["_g"]
     if not by:
         rep = rep.withColumn("_g", F.lit("all"))
-    scale = rep.groupBy(*gkeys).agg(F.avg("monetary_value").alias("_scale"))
-    rep = (
-        rep.join(F.broadcast(scale), gkeys)
-        .select(*gkeys, F.col("frequency").cast("double").alias("x"), (F.col("monetary_value") / F.col("_scale")).alias("m"))
-        .persist()
-    )
+    rep = rep.select(*gkeys, F.col("frequency").cast("double").alias("x"), F.col("monetary_value").alias("m")).persist()
     try:
         stats_rows = (
             rep.groupBy(*gkeys, "x")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log("m")).alias("lm"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("m").alias("spend"), F.sum(F.log("m")).alias("lm"))
             .collect()
         )
-        stats = pd.DataFrame([r.asDict() for r in stats_rows])
-        scales = {tuple(r[k] for k in gkeys): r["_scale"] for r in scale.collect()}
+        stats, scales = {}, {}
+        if stats_rows:
+            for g, rows in pd.DataFrame([r.asDict() for r in stats_rows]).groupby(gkeys):
+                scales[g] = float(rows["spend"].sum() / rows["n"].sum())
+                stats[g] = rows.assign(lm=rows["lm"] - rows["n"] * math.log(scales[g]))
         groups = sorted(scales)
         lo = {g: math.log(1e-3) for g in groups}
         hi = {g: math.log(1e3) for g in groups}
         best = {}
         starts = {g: np.log([1.0, 2.0]) for g in groups}
-        for _ in range(rounds):
+        ends = {g: [lo[g], hi[g]] for g in groups}
+        while groups and rounds:
             vgrid = {g: np.exp(np.linspace(lo[g], hi[g], grid)) for g in groups}
             vdf = spark.createDataFrame(
-                [(*g, *[float(v) for v in vgrid[g]]) for g in groups],
-                ", ".join([f"{k} string" for k in gkeys] + [f"v{k} double" for k in range(grid)]),
+                [(*g, scales[g], *[float(v) for v in vgrid[g]]) for g in groups],
+                ", ".join([f"{k} string" for k in gkeys] + ["scale double"] + [f"v{k} double" for k in range(grid)]),
             )
             sums = []
             for k in range(grid):
                 sums += [
-                    F.expr(f"sum(ln(v{k} + x * m)) AS s1_{k}"),
-                    F.expr(f"sum(x * ln(v{k} + x * m)) AS s2_{k}"),
+                    F.expr(f"sum(ln(v{k} + x * m / scale)) AS s1_{k}"),
+                    F.expr(f"sum(x * ln(v{k} + x * m / scale)) AS s2_{k}"),
                 ]
             res = {tuple(r[k] for k in gkeys): r for r in rep.join(F.broadcast(vdf), gkeys).groupBy(*gkeys).agg(*sums).collect()}
+            widened = False
             for g in groups:
-                gst = stats
-                for i, k in enumerate(gkeys):
-                    gst = gst[gst[k] == g[i]]
+                gst = stats[g]
                 vals = []
                 for k in range(grid):
                     th, fx = _spend_obj_profile(gst, vgrid[g][k], res[g][f"s1_{k}"], res[g][f"s2_{k}"], penalizer, starts[g])
@@ -387,12 +396,21 @@ def fit_spend_model(
                 logs = np.log(vgrid[g])
                 lo[g] = logs[max(k - 1, 0)]
                 hi[g] = logs[min(k + 1, grid - 1)]
+                if logs[k] <= ends[g][0] > -WIDEST:
+                    lo[g] = ends[g][0] = logs[k] - math.log(1e3)
+                    widened = True
+                elif logs[k] >= ends[g][1] < WIDEST:
+                    hi[g] = ends[g][1] = logs[k] + math.log(1e3)
+                    widened = True
+            rounds -= not widened
     finally:
         rep.unpersist()
     rows = []
     for g in groups:
         v, th, fx, n = best[g]
         p, q = np.exp(th)
+        if abs(math.log(v)) >= WIDEST:
+            raise SpendModelError(f"spend model for {g} has no finite scale")
         if strict and q <= 1.0:
             raise SpendModelError(f"spend model for {g} has q = {q:.4f} <= 1: population mean does not exist")
         rows.append((*g, float(p), float(q), float(v * scales[g]), n, float(fx), bool(q > 1.0)))

@@ -78,7 +78,9 @@ def current_version(spark: SparkSession, table_dir: str) -> int | None:
     """Number of the table's current (highest committed) version, or None if there is none."""
     try:
         row = spark.read.parquet(table_dir).agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row[0] is None else int(row[0])
 

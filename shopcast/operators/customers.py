@@ -74,10 +74,12 @@ def mean_customer_quantity(lines: DataFrame) -> DataFrame:
 def flag_returning(lines: DataFrame) -> DataFrame:
     """Attach each customer's first day and whether the line falls on a later day.
 
-    A second order on the first day is not a return.  The first-visit table has
-    one row per customer and is joined by a shuffle on contact_id.
+    A second order on the first day is not a return.  The first visits are dealt
+    out once more before the join: adaptive execution splits a dominant
+    customer's lines over tasks only if no aggregate stands right under the join.
     """
-    firsts = first_visits(lines)
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = first_visits(lines).repartition(parts)
     return lines.join(firsts, "contact_id", "left").withColumn(
         "is_returning", F.col("purchase_date") > F.col("first_visit")
     )

@@ -11,7 +11,8 @@ Model (De Livera, Hyndman and Snyder, 2011), per series:
 In state-space form y = w'x[t-1] + e[t], x[t] = F x[t-1] + g e[t].  The
 initial state is the least-squares solution of e(x0) = e(0) - Z x0 with rows
 z[t] = w' D^(t-1), D = F - g w'.  Smoothing parameters minimise
-n ln(SSE) - 2 (omega - 1) sum(ln y); unstable D is rejected.  Candidates
+n ln(SSE) - 2 (omega - 1) sum(ln y); a D with an eigenvalue beyond 1.01 is
+rejected, the slack admitting seasonal terms that stay as they are.  Candidates
 (trend or not, damping, Box-Cox, harmonic counts) are compared by AIC.  The
 ARMA error component of the published model is left out.  Box-Cox is off when
 any value is <= 0, and a period is dropped when the series is shorter than two
@@ -33,7 +34,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shopcast.functions.optimize import minimize
 
@@ -222,7 +222,8 @@ def forecast_tbats(
     ``series`` has the ``by`` keys, purchase_date, t and value, one row per day
     without gaps.  Returns one row per series and step: the ``by`` keys,
     purchase_date, step (1..h), pred, low80, high80, low95, high95, and the
-    chosen model's description and AIC.
+    chosen model's description and AIC.  A series of under 14 days gives one row
+    without a forecast whose ``model`` says so.
     """
     by = list(by)
     spark = series.sparkSession
@@ -243,7 +244,8 @@ def forecast_tbats(
         out["candidate"] = int(pdf["candidate"].iloc[0])
         out["last_day"] = pdf["purchase_date"].iloc[-1]
         if len(pdf) < 14:
-            return pd.DataFrame([], columns=list(out) + ["aic", "model", "pred", "low80", "high80", "low95", "high95"])
+            out.update(aic=math.inf, model=f"none: {len(pdf)} days are too few", pred=None, low80=None, high80=None, low95=None, high95=None)
+            return pd.DataFrame([out])
         out.update(fit_forecast_series(pdf["value"].to_numpy(float), h, periods, cand))
         return pd.DataFrame([out])
 
@@ -258,7 +260,7 @@ def forecast_tbats(
         F.col("m.last_day").alias("last_day"),
         F.col("m.model").alias("model"),
         F.col("m.aic").alias("aic"),
-        F.posexplode(F.arrays_zip("m.pred", "m.low80", "m.high80", "m.low95", "m.high95")).alias("i", "f"),
+        F.posexplode_outer(F.arrays_zip("m.pred", "m.low80", "m.high80", "m.low95", "m.high95")).alias("i", "f"),
     )
     return steps.select(
         *by,
@@ -270,7 +272,7 @@ def forecast_tbats(
         F.col("f.low95").alias("low95"),
         F.col("f.high95").alias("high95"),
         "model",
-        "aic",
+        F.when(F.col("aic") < math.inf, F.col("aic")).alias("aic"),
     )
 
 
@@ -284,8 +286,8 @@ def backtest(
 
     Each series is cut ``holdout`` days before its end, forecast over the cut
     days with ``forecast_tbats`` and compared with what happened: mean absolute
-    error, mean absolute error of a seasonal-naive forecast (the value a week
-    earlier) for scale, and the share of days inside the 80% and 95% bounds.
+    error, mean absolute error of a seasonal-naive forecast (the last week before
+    the cut, repeated) for scale, and the share of days inside the 80% and 95% bounds.
     """
     by = list(by)
     ends = series.groupBy(*by).agg(F.max("purchase_date").alias("_end"))
@@ -293,9 +295,10 @@ def backtest(
     train = series.join(F.broadcast(ends), by).where(F.col("purchase_date") <= cut).drop("_end")
     actual = series.join(F.broadcast(ends), by).where(F.col("purchase_date") > cut).select(*by, "purchase_date", "value")
     fc = forecast_tbats(train, h=holdout, periods=periods, by=by)
-    w = Window.partitionBy(*by).orderBy("purchase_date")
-    naive = series.select(*by, "purchase_date", F.lag("value", 7).over(w).alias("naive"))
-    joined = fc.join(actual, [*by, "purchase_date"]).join(naive, [*by, "purchase_date"], "left")
+    last_week = series.join(F.broadcast(ends), by).where((F.col("purchase_date") <= cut) & (F.col("purchase_date") > F.date_sub(cut, 7)))
+    naive = last_week.select(*by, F.dayofweek("purchase_date").alias("_weekday"), F.col("value").alias("naive"))
+    compared = fc.join(actual, [*by, "purchase_date"]).withColumn("_weekday", F.dayofweek("purchase_date"))
+    joined = compared.join(naive, [*by, "_weekday"], "left")
     err = F.abs(F.col("pred") - F.col("value"))
     inside80 = ((F.col("value") >= F.col("low80")) & (F.col("value") <= F.col("high80"))).cast("double")
     inside95 = ((F.col("value") >= F.col("low95")) & (F.col("value") <= F.col("high95"))).cast("double")

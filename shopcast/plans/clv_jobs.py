@@ -10,10 +10,12 @@ from shopcast.functions.segments import segment_of
 from shopcast.operators import clv
 from shopcast.operators import customers as cu
 from shopcast.operators import revenue as rv
-from shopcast.operators.lines import clean_percentile
+from shopcast.operators.lines import clean_percentile, valid_lines
 from shopcast.plans.common import lines, model_params
 from shopcast.plans.reports import calibration_holdout_mar2013, calibration_holdout_nov2013, customer_summary
 
+from shopcast.sources.tables import read_transactions_csv
+
 
 def _params(spark: SparkSession, base: str, model: str, segment: str | None = "all") -> DataFrame:
     return clv.stored_params(model_params(spark, base), model, segment)
@@ -184,6 +186,11 @@ def predict_sales(spark: SparkSession, base: str) -> DataFrame:
     return rv.predict_sales(lines(spark, base), lines(spark, base, "later_lines"))
 
 
+def predict_sales_from_csv(spark: SparkSession, history: str, later: str) -> DataFrame:
+    """predict_sales for two CSV exports with a header row; a ``channel`` column is not needed."""
+    return rv.predict_sales(valid_lines(read_transactions_csv(spark, history)), valid_lines(read_transactions_csv(spark, later)))
+
+
 def predict_sales_fixed_params(spark: SparkSession, base: str) -> DataFrame:
     """As predict_sales, with the stored 'all' parameters instead of fits."""
     return rv.predict_sales(
@@ -232,10 +239,12 @@ def clv_backtest_by_segment(
     """Per channel segment, both models fitted on history to ``calibration_end``
     and their holdout transactions and sales set against what the customers
     actually bought up to ``observation_end``: how far to trust
-    segment_revenue_forecast.  Lines are percentile-cleaned per segment, as
-    there.
+    segment_revenue_forecast.  The history is percentile-cleaned per segment, as
+    there; what was bought after it stays as it is.
     """
     by = ["segment"]
     segmented = lines(spark, base).withColumn("segment", segment_of("channel"))
-    orders = cu.order_totals(clean_percentile(segmented, by=by), by=by)
+    is_history = F.col("purchase_date") <= F.to_date(F.lit(calibration_end))
+    history = clean_percentile(segmented.where(is_history), by=by)
+    orders = cu.order_totals(history.unionByName(segmented.where(~is_history)), by=by)
     return rv.revenue_backtest(orders, calibration_end, observation_end, by).orderBy("segment")

@@ -27,5 +27,5 @@ def percentile_cleaned(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_params(spark: SparkSession, base: str) -> DataFrame:
-    """Stored model parameters, one row per model and segment."""
-    return read_table(spark, base, "model_params").dropDuplicates(["model", "segment"])
+    """Stored model parameters, one row per model, segment and fit."""
+    return read_table(spark, base, "model_params")

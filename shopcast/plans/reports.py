@@ -279,7 +279,7 @@ def weekly_decomposition(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_history_with_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Daily history per segment and measure followed by the published forecast."""
-    published = read_table(spark, base, "published_forecasts").dropDuplicates(["measure", "purchase_date", "segment"])
+    published = read_table(spark, base, "published_forecasts").distinct()
     return ts.append_forecast(daily_series_filled(spark, base), published)
 
 

@@ -42,6 +42,7 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Order lines from a CSV export with a header row, typed by column name.
 
     The purchase day stays text: ``operators.lines.valid_lines`` types it.
+    ``channel`` is null if the file has no such column.
     """
     raw = spark.read.option("header", True).csv(path)
     return raw.selectExpr(
@@ -51,5 +52,5 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
         "purchase_date",
         "try_cast(quantity as double) as quantity",
         "try_cast(sales_amount as decimal(18,2)) as sales_amount",
-        "channel",
+        "channel" if "channel" in raw.columns else "cast(null as string) as channel",
     )
