@@ -77,16 +77,17 @@ def expected_spend(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def valued_customers(rfm: DataFrame, params: DataFrame) -> DataFrame:
+    """A customer summary with expected purchases, spend and value over 12 months under the stored parameters."""
+    scored = clv.score_purchases(rfm, clv.stored_params(params, "mbg"), 12, "mbg")
+    valued = clv.expected_spend(scored, clv.stored_params(params, "gamma_gamma"))
+    return valued.withColumn("expected_value", F.col("expected_purchases") * F.col("expected_spend"))
+
+
 def customer_value_12m(spark: SparkSession, base: str) -> DataFrame:
     """Expected purchases times expected spend per customer over 12 months."""
-    rfm = customer_summary(spark, base)
-    scored = clv.score_purchases(rfm, _params(spark, base, "mbg"), 12, "mbg")
-    valued = clv.expected_spend(scored, _params(spark, base, "gamma_gamma"))
-    return valued.select(
-        "contact_id",
-        "expected_purchases",
-        "expected_spend",
-        (F.col("expected_purchases") * F.col("expected_spend")).alias("expected_value"),
+    return valued_customers(customer_summary(spark, base), model_params(spark, base)).select(
+        "contact_id", "expected_purchases", "expected_spend", "expected_value"
     )
 
 

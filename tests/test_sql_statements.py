@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from shopcast.plans import clv_jobs, ingest_jobs, reports
+from shopcast.plans import clv_jobs, ingest_jobs, outcome_jobs, reports
 from shopcast.plans.sql_statements import sql_statements
 from tests.compare import duck, rows_equal
 
 SQL = sql_statements()
-MODULES = (reports, clv_jobs, ingest_jobs)
+MODULES = (reports, clv_jobs, ingest_jobs, outcome_jobs)
 JOBS = {n: getattr(m, n) for m in MODULES for n in SQL if hasattr(m, n)}
 NAMES = sorted(JOBS)
 
