@@ -44,9 +44,14 @@ def curate_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_curated(good: DataFrame, bad: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Write curated lines partitioned by purchase month, and the quarantine; reruns replace both."""
+    """Write curated lines partitioned by purchase month, and the quarantine; reruns replace both.
+
+    Lines are rebalanced by month first: a small month becomes one file, and a
+    large one is split over several tasks.
+    """
     (
         good.withColumn("purchase_month", F.date_format("purchase_date", "yyyy-MM"))
+        .hint("rebalance", "purchase_month")
         .write.mode("overwrite")
         .partitionBy("purchase_month")
         .parquet(table_dir)
