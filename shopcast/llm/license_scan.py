@@ -4,12 +4,15 @@ All notices form one generalised suffix automaton over words.  Reading a
 document through it gives, at every word, the longest run of words ending there
 that occurs in some notice.  Long runs that follow each other in one notice are
 chained into a span, and a span that covers enough of its notice labels the
-document.  Words that no notice has break every run, so whole arrays of words
+document.  Licences share many sentences, so of overlapping spans only the one
+with most words of its notice counts.  Words that no notice has break every run, so whole arrays of words
 are skipped without entering the automaton.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,7 +104,9 @@ def scan_licenses(
     notice found; and the ``spans`` of notices.
 
     A notice counts when runs of at least ``least_run`` of its words, in its
-    order and no more than ``gap`` words apart, cover ``least_share`` of it.
+    order and no more than ``gap`` words apart, cover ``least_share`` of it, and
+    no overlapping notice has more words there.  Of equals the larger share
+    counts, then the licence with more words in the whole document.
     Null texts count as empty and have no labels.
     """
     inside, rolling = word_bytes(NOT_ALPHANUMERIC), RollingHash(4)
@@ -116,10 +121,16 @@ def scan_licenses(
     texts = [np.searchsorted(vocabulary, x).tolist() for x in hashed]
     automaton = SuffixAutomaton(texts)
     shortest = min(least_run, *(len(t) for t, (*_, whole) in zip(texts, sources, strict=True) if whole))
-    wholes = [
-        sorted({(len(texts[n]), n) for s in _line(automaton, state) for n, end in automaton.places[s] if sources[n][2] and end == len(texts[n]) <= automaton.length[s]})
-        for state in range(len(automaton.next))
-    ]
+    wholes: list[list[tuple[int, int]]] = [[] for _ in automaton.next]
+    for state in sorted(range(1, len(wholes)), key=automaton.length.__getitem__):
+        own = {(end, n) for n, end in automaton.places[state] if sources[n][2] and end == len(texts[n]) <= automaton.length[state]}
+        wholes[state] = sorted(own.union(wholes[automaton.link[state]]))
+    ends_in: list[dict[int, list[int]]] = [{} for _ in automaton.next]
+    for state, places in enumerate(automaton.places):
+        for n, end in places if automaton.length[state] >= least_run else ():
+            if not sources[n][2]:
+                ends_in[state].setdefault(n, []).append(end)
+    del automaton.places
 
     def judge(runs: list[tuple[int, list[int]]]) -> tuple:
         """Result fields of one document from its runs of known words, each with its first word's number."""
@@ -129,7 +140,7 @@ def scan_licenses(
 
         def close(n: int) -> None:
             first, last, _, count = chains.pop(n)
-            spans.append({"label": sources[n][0], "first": first, "last": last, "share": min(1.0, count / len(texts[n]))})
+            spans.append({"label": sources[n][0], "first": first, "last": last, "share": min(1.0, count / len(texts[n])), "count": count})
 
         for first, run in runs:
             steps = [*automaton.matches(run), (0, 0)]
@@ -141,13 +152,13 @@ def scan_licenses(
                 if length < least_run or steps[i + 1][1] > length:
                     continue
                 last = first + i
-                for n, end in automaton.places[state]:
-                    if sources[n][2]:
-                        continue
+                for n, ends in ends_in[state].items():
+                    end = next((e for e in ends if n in chains and e > chains[n][2]), ends[0])
                     if n in chains and (last - length - chains[n][1] > gap or end <= chains[n][2]):
                         if end <= chains[n][2] and last - length < chains[n][1]:
                             continue
                         close(n)
+                        end = ends[0]
                     if n in chains:
                         fresh = min(length, end - chains[n][2], last - chains[n][1])
                         chains[n][1:] = [last, end, chains[n][3] + fresh]
@@ -157,7 +168,7 @@ def scan_licenses(
             close(n)
         base = ",".join(sorted(labels))
         score = max([1.0 if starts else 0.0, *(s["share"] for s in spans)])
-        spans = [s for s in spans if s["share"] >= least_share]
+        spans = _best([s for s in spans if s["share"] >= least_share])
         every = ",".join(sorted(labels | {s["label"] for s in spans}))
         return len(starts), min(starts, default=None), max(starts, default=None), base, every, score, spans
 
@@ -191,8 +202,14 @@ def scan_licenses(
     return documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(scan, RESULT)
 
 
-def _line(automaton: SuffixAutomaton, state: int) -> Iterator[int]:
-    """A state and all whose runs end its own."""
-    while state > 0:
-        yield state
-        state = automaton.link[state]
+def _best(spans: list[dict]) -> list[dict]:
+    """The spans, in order, that overlap none with more words of its notice."""
+    words_of = Counter()
+    for span in spans:
+        words_of[span["label"]] += span["count"]
+    taken: list[dict] = []
+    for span in sorted(spans, key=lambda s: (-s["count"], -s["share"], -words_of[s["label"]])):
+        at = bisect(taken, span["first"], key=lambda s: s["first"])
+        if (not at or taken[at - 1]["last"] < span["first"]) and (at == len(taken) or taken[at]["first"] > span["last"]):
+            taken.insert(at, span)
+    return [{k: v for k, v in span.items() if k != "count"} for span in taken]
