@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.llm import bpe, decontamination, license_scan, quality, set_join, sharding, suffix_dedup, warc, window_dedup
+from shopcast.llm import (
+    bpe, decontamination, hard_negatives, license_scan, quality, ranked_search, set_join, sharding, suffix_dedup, toxicity, warc,
+    window_dedup,
+)
 from shopcast.llm.tables import read
 from shopcast.plans.workspace import run_folder
 
@@ -66,3 +69,31 @@ def documents_judged(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return set_join.near_duplicates(read(spark, folder, "documents")).drop("text_hash")
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents by a model that learns from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, read(spark, folder, "labels").where(~held_out))
+    scores = toxicity.score(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is moved on, so that close vectors differ in label."""
+    rows = read(spark, folder, "embeddings").where(
+        "vec_id is not null and label is not null and embedding is not null"
+        " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) != double('infinity'))"
+    )
+    rows = rows.selectExpr(
+        "vec_id id",
+        "if(vec_id % 7 = 0, (label + 1) % 10, label) label",
+        "transform(embedding, x -> cast(floor(256 * cast(x as double)) as long)) vector",
+    )
+    return hard_negatives.mine(rows, "id % 100 = 0")
+
+
+def documents_ranked_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
