@@ -17,6 +17,7 @@ word's part once and looks it up from then on.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, word_bytes, words
 
 #: Labelled documents of either label to learn from, and the longest text among them in bytes.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 20_000
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1200, 20_000
 #: Pieces of words to compare with, at most.
 LANDMARKS = 128
 #: How many standard deviations a landmark's share of toxic texts must exceed that of others.
@@ -165,8 +166,11 @@ def _pick(symbols: np.ndarray, edges: np.ndarray, which: np.ndarray) -> tuple[np
     return symbols[np.arange(bounds[-1]) + np.repeat(edges[which] - bounds[:-1], lengths)], bounds
 
 
-def learn(texts: list[str], toxic: np.ndarray) -> Model | None:
-    """Fit a model to labelled texts; None if either label is missing."""
+def learn(texts: list[str], toxic: np.ndarray, share: float | None = None) -> Model | None:
+    """Fit a model to labelled texts; None if either label is missing.
+
+    ``share`` is the share of toxic texts where the model will be used, if it differs.
+    """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return None
@@ -203,7 +207,10 @@ def learn(texts: list[str], toxic: np.ndarray) -> Model | None:
         chosen = ~bad | (scores > 0) | (scores == worst[owner])
         weights = _separate(points[chosen], bad[chosen])
     measures = _measures(points @ weights[:-1] + weights[-1], owner, len(toxic))
-    return Model(*landmarks, whiten @ weights[:-1], float(weights[-1]), _logistic(measures, toxic))
+    final = _logistic(measures, toxic)
+    if share:
+        final[-1] += np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean()))
+    return Model(*landmarks, whiten @ weights[:-1], float(weights[-1]), final)
 
 
 def _sentence_sums(of_words: np.ndarray, sentence: np.ndarray, which: np.ndarray, sentences: int) -> np.ndarray:
@@ -252,17 +259,19 @@ def _landmarks(
     Words with a chosen piece don't count for the next, so that an insult with
     many endings gives one landmark, not one for each.  Copies don't count.
     """
-    owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    _, firsts, word = _distinct(symbols, edges, RollingHash(11))
+    text, word = _once(text, word)
+    text, word = text[~copies[text]], word[~copies[text]]
+    symbols, edges = _pick(symbols, edges, firsts[word])
+    owner = np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))
     starts, ends = [], []
     for length in PIECES:
         at = np.flatnonzero(owner[length - 1 :] == owner[: len(owner) - length + 1]) if len(owner) >= length else np.zeros(0, int)
-        at = at[~copies[text[owner[at]]]]
-        starts, ends = [*starts, at], [*ends, at + length]
+        starts, ends = [*starts, at.astype(np.int32)], [*ends, at.astype(np.int32) + length]
     starts, ends = np.concatenate(starts), np.concatenate(ends)
     if not len(starts):
         return symbols[:0], np.zeros(1, int)
     hashes = RollingHash(12).of_bytes(symbols, starts, ends)
-    _, _, word = _distinct(symbols, edges, RollingHash(11))
     _, firsts, piece = np.unique(hashes, return_index=True, return_inverse=True)
 
     n = (toxic & ~copies).sum() + 1, (~toxic & ~copies).sum() + 1
@@ -388,15 +397,23 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     """Learn from ``labels`` (doc_id, toxic) of ``documents``.
 
     At most ``sample`` documents of either label with at most ``SAMPLE_BYTES``
-    bytes are read, picked by a hash of their id.  Labels other than 0 and 1
-    are left out.
+    bytes are read, picked by a hash of their id, and one task learns from them.
+    Labels other than 0 and 1 are left out.
     """
     labels = labels.selectExpr("cast(doc_id as long) doc_id", "cast(toxic as int) toxic").where("toxic in (0, 1)").distinct()
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     rows = texts.where(F.octet_length("text") <= SAMPLE_BYTES).join(labels, "doc_id").withColumn("place", F.xxhash64("doc_id", "text"))
     both = [rows.where(F.col("toxic") == k).orderBy("place").limit(sample) for k in (0, 1)]
-    taken = both[0].union(both[1]).select("text", "toxic").toArrow()
-    return learn(taken["text"].to_pylist(), taken["toxic"].to_numpy() == 1)
+    share = labels.agg(F.avg("toxic")).first()[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True)]
+        model = learn([text for text, _ in rows], np.array([label == 1 for _, label in rows], bool), share)
+        yield pa.record_batch([pa.array([pickle.dumps(model and tuple(model))], pa.binary())], ["model"])
+
+    found = both[0].union(both[1]).select("text", "toxic").repartition(1).mapInArrow(run, "model binary").first()
+    fitted = pickle.loads(found.model) if found else None
+    return Model(*fitted) if fitted else None
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:
