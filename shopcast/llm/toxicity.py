@@ -29,7 +29,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, word_bytes, words
 
-#: Labelled documents of either label to learn from, and the longest text among them in bytes.
+#: Documents of either label to learn from, and the longest text among them in bytes.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1200, 20_000
 #: Pieces of words to compare with, at most.
 LANDMARKS = 128
@@ -396,14 +396,14 @@ class Scorer:
 def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model | None:
     """Learn from ``labels`` (doc_id, toxic) of ``documents``.
 
-    At most ``sample`` documents of either label with at most ``SAMPLE_BYTES``
-    bytes are read, picked by a hash of their id, and one task learns from them.
+    ``sample`` documents of either label are picked by a hash of their id; one
+    task learns from those with at most ``SAMPLE_BYTES`` bytes.
     Labels other than 0 and 1 are left out.
     """
     labels = labels.selectExpr("cast(doc_id as long) doc_id", "cast(toxic as int) toxic").where("toxic in (0, 1)").distinct()
-    texts = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    rows = texts.where(F.octet_length("text") <= SAMPLE_BYTES).join(labels, "doc_id").withColumn("place", F.xxhash64("doc_id", "text"))
-    both = [rows.where(F.col("toxic") == k).orderBy("place").limit(sample) for k in (0, 1)]
+    chosen = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
+    texts = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").where(F.octet_length("text") <= SAMPLE_BYTES)
+    taken = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
     share = labels.agg(F.avg("toxic")).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -411,7 +411,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
         model = learn([text for text, _ in rows], np.array([label == 1 for _, label in rows], bool), share)
         yield pa.record_batch([pa.array([pickle.dumps(model and tuple(model))], pa.binary())], ["model"])
 
-    found = both[0].union(both[1]).select("text", "toxic").repartition(1).mapInArrow(run, "model binary").first()
+    found = taken.repartition(1).mapInArrow(run, "model binary").first()
     fitted = pickle.loads(found.model) if found else None
     return Model(*fitted) if fitted else None
 
