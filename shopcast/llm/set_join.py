@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shopcast.llm.components import connected_components
 from shopcast.llm.sketch import build_sketch
-from shopcast.llm.tables import keyed, matching, text_bytes
+from shopcast.llm.tables import KEY, keyed, matching, text_bytes
 from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, mix, runs_inside, word_bytes, words
 from shopcast.plans.workspace import run_folder, shared_root
 
@@ -189,9 +189,28 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 5, least: float = 0.8)
 
     Repeated rows leave one.  Rows that share the smallest id but not the text both stay.
     """
-    groups = near_duplicates(documents, shingle, least)
-    kept = matching(documents, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    return kept.withColumn("_text_hash", F.hash("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    groups = near_duplicates(documents, shingle, least).select(*KEY, "component_id").checkpoint()
+    leave = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*KEY)
+    repeat = groups.groupBy(*KEY).count().where("count > 1").select(*KEY)
+    concerned = _may_be_in(leave.union(repeat))(F.xxhash64(F.col("doc_id").cast("long"), F.hash("text")))
+    kept = matching(documents.where(concerned), groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    kept = kept.withColumn("_text_hash", F.hash("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    return documents.where(~concerned).union(kept)
+
+
+def _may_be_in(keys: DataFrame) -> Callable:
+    """A column function that is true for the hashes of all given KEYs and of few others.
+
+    With it, texts that certainly stay as they are need no shuffle.
+    """
+    keys = keys.select(F.xxhash64(*KEY).alias("node"))
+    among = build_sketch(keys, _twice, 2 * keys.count())
+
+    @F.arrow_udf("boolean")
+    def test(hashes: pa.Array) -> pa.Array:
+        return pa.array(among.repeated(mix(hashes.to_numpy(zero_copy_only=False).view(np.uint64))))
+
+    return test
 
 
 def _columns(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
@@ -199,17 +218,18 @@ def _columns(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> pa.Record
     return pa.record_batch([pa.array(signatures), pa.array(np.concatenate(nodes))], ["signature", "node"])
 
 
+def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each node two times, so that a sketch of what repeats holds it."""
+    for batch in batches:
+        yield np.repeat(mix(batch["node"].to_numpy().view(np.uint64)), 2)
+
+
 def _sets(texts: DataFrame, nodes: DataFrame, describe: Callable) -> DataFrame:
     """The elements of the given nodes' sets, as a written table.
 
     A sketch of the nodes tells each task which of its texts to send.
     """
-
-    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            yield np.repeat(mix(batch["node"].to_numpy().view(np.uint64)), 2)
-
-    wanted = build_sketch(nodes, twice, 2 * nodes.count())
+    wanted = build_sketch(nodes, _twice, 2 * nodes.count())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
