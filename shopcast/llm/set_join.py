@@ -25,7 +25,7 @@ from shopcast.llm.components import connected_components
 from shopcast.llm.sketch import build_sketch
 from shopcast.llm.tables import KEY, keyed, matching, text_bytes
 from shopcast.llm.text import WHITE_SPACE, RollingHash, chunks, lower_ascii, mix, runs_inside, word_bytes, words
-from shopcast.plans.workspace import run_folder, shared_root
+from shopcast.plans.workspace import shared_root
 
 
 #: Stars of more sets than this are compared in several tasks.
@@ -225,7 +225,7 @@ def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, describe: Callable) -> DataFrame:
-    """The elements of the given nodes' sets, as a written table.
+    """The elements of the given nodes' sets, and of a few others, dealt by node.
 
     A sketch of the nodes tells each task which of its texts to send.
     """
@@ -237,10 +237,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, describe: Callable) -> DataFrame:
                 if wanted.repeated(mix(np.array([node]).view(np.uint64)))[0]:
                     yield pa.record_batch([pa.array([node]), pa.array([values.tobytes()], pa.binary())], ["node", "elements"])
 
-    folder = run_folder(texts.sparkSession, "near-duplicates")
-    found = texts.mapInArrow(send, "node long, elements binary").groupBy("node").agg(F.first("elements").alias("elements"))
-    found.join(nodes, "node", "left_semi").write.parquet(folder)
-    return texts.sparkSession.read.parquet(folder)
+    return texts.mapInArrow(send, "node long, elements binary").groupBy("node").agg(F.first("elements").alias("elements"))
 
 
 def links_within(stars: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -273,7 +270,7 @@ def links_within(stars: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             yield _links(found)
         yield _links([(nodes[i], nodes[j]) for i, j in similar_sets(held, least)])
 
-    rows = dealt.join(sets, "node").select("centre", "task", "node", "elements")
+    rows = dealt.join(sets.hint("shuffle_merge"), "node").select("centre", "task", "node", "elements")
     return rows.repartition("centre", "task").sortWithinPartitions("centre", "task").mapInArrow(link, "a long, b long")
 
 
