@@ -27,3 +27,11 @@ def month_index(col: Column | str) -> Column:
     """Whole-month counter: ``year * 12 + month``, so differences are calendar months."""
     day = F.col(col) if isinstance(col, str) else col
     return (F.year(day) * 12 + F.month(day)).cast("bigint")
+
+
+def period_index(col: Column | str, period: str = "month") -> Column:
+    """A counter of days, weeks (Monday to Sunday) or calendar months, so differences count whole periods."""
+    if period == "month":
+        return month_index(col)
+    days = F.date_diff(F.col(col) if isinstance(col, str) else col, F.lit("1970-01-05").cast("date")).cast("bigint")
+    return {"day": days, "week": F.floor(days / 7)}[period]

@@ -1,10 +1,9 @@
 """Customer lifetime value: purchase models (MBG/NBD, BG/NBD) and the
 Gamma-Gamma spend model, their scoring and their fits.
 
-Scoring depends on a customer only through (frequency, recency, T), whose
-number of distinct values is bounded by the calendar (about M^3 / 6 for M
-months), so formulas are evaluated once per distinct triple and joined back.
-Log-gamma and the hypergeometric series are column expressions (see
+Scoring evaluates the formulas on each customer's row, where it lies: nothing
+is shuffled, so the many customers who bought once are no hot key.  Log-gamma
+and the hypergeometric series are column expressions (see
 ``functions.special``) and run inside the JVM.
 
 Fits:
@@ -96,6 +95,12 @@ def _purchase_score_columns(model: str, x, tx, T, t, r, alpha, a, b):
     return p_alive, expected
 
 
+def purchase_scores(model: str, t, cols: Sequence[str] = ("frequency", "recency", "T")) -> tuple:
+    """Columns p_alive and expected purchases in ``t`` periods, for rows that also hold r, alpha, a and b."""
+    summary = [F.col(c).cast("double") for c in cols]
+    return _purchase_score_columns(model, *summary, t, *[F.col(p) for p in PURCHASE_PARAMS])
+
+
 def score_purchases(
     rfm: DataFrame,
     params: DataFrame,
@@ -109,18 +114,9 @@ def score_purchases(
     ``params`` holds r, alpha, a, b (one row, or one row per ``by`` group).
     ``t`` is a number or the name of a column of ``rfm``.
     """
-    by = list(by)
-    xc, txc, Tc = cols
-    keys = [*by, xc, txc, Tc] + ([t] if isinstance(t, str) else [])
-    triples = rfm.select(*keys).distinct()
-    tp = _attach(triples, params, by)
-    tcol = F.col(t).cast("double") if isinstance(t, str) else F.lit(float(t))
-    p_alive, expected = _purchase_score_columns(
-        model, F.col(xc).cast("double"), F.col(txc).cast("double"), F.col(Tc).cast("double"), tcol,
-        F.col("r"), F.col("alpha"), F.col("a"), F.col("b"),
-    )
-    scored = tp.select(*keys, p_alive.alias("p_alive"), expected.alias("expected_purchases"))
-    return rfm.join(scored, keys, "inner")
+    p_alive, expected = purchase_scores(model, F.col(t).cast("double") if isinstance(t, str) else F.lit(float(t)), cols)
+    scored = _attach(rfm, params.select(*by, *PURCHASE_PARAMS), by)
+    return scored.withColumns({"p_alive": p_alive, "expected_purchases": expected}).drop(*PURCHASE_PARAMS)
 
 
 def frequency_fit(rfm: DataFrame, params: DataFrame, max_frequency: int = 7) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import month_index
+from shopcast.functions.dates import period_index
 from shopcast.functions.frames import attach_group_values
 
 
@@ -104,8 +104,9 @@ def rfm_summary(
     end_day: DataFrame | None = None,
     by: Sequence[str] = (),
     with_monetary: bool = True,
+    period: str = "month",
 ) -> DataFrame:
-    """Monthly frequency, recency, age (T) and mean repeat spend per customer.
+    """Frequency, recency, age (T) and mean repeat spend per customer, by month, week or day.
 
     ``orders`` has contact_id, order_amount and purchase_date (one row per
     order).  Orders after the observation end are dropped.  The end is, in
@@ -118,6 +119,9 @@ def rfm_summary(
     - T = end month - first active month
     - monetary_value = mean monthly total over the active months after the first,
       0 when frequency is 0.
+
+    With ``period`` set to ``week`` (Monday to Sunday) or ``day``, all of these
+    count that period instead of the month.
     """
     by = list(by)
     if observation_end is not None:
@@ -130,9 +134,9 @@ def rfm_summary(
         ends = end_day.select(*by, F.col("end_day").alias("_end"))
         dated = attach_group_values(orders, ends, by)
     dated = dated.where(F.col("purchase_date") <= F.col("_end"))
-    monthly = dated.groupBy(*by, "contact_id", month_index("purchase_date").alias("_m")).agg(
+    monthly = dated.groupBy(*by, "contact_id", period_index("purchase_date", period).alias("_m")).agg(
         F.sum(F.col("order_amount").cast("double")).alias("_total"),
-        month_index(F.max("_end")).alias("_end_m"),
+        period_index(F.max("_end"), period).alias("_end_m"),
     )
     per = monthly.groupBy(*by, "contact_id").agg(
         F.count(F.lit(1)).alias("_months"),
@@ -165,6 +169,7 @@ def calibration_holdout(
     observation_end: str,
     by: Sequence[str] = (),
     with_sales: bool = False,
+    period: str = "month",
 ) -> DataFrame:
     """Summary up to ``calibration_end`` joined to active months after it.
 
@@ -172,10 +177,11 @@ def calibration_holdout(
     observation_end] with an order (not minus one); duration_holdout is the
     month difference of the two ends.  Customers first seen after the
     calibration end are left out.  ``with_sales`` adds sales_holdout, the
-    order total in the same window, from the same aggregate.
+    order total in the same window, from the same aggregate.  ``period`` is
+    that of ``rfm_summary`` and replaces the month in all of this.
     """
     by = list(by)
-    cal = rfm_summary(orders, observation_end=calibration_end, by=by)
+    cal = rfm_summary(orders, observation_end=calibration_end, by=by, period=period)
     cal = cal.select(
         *by,
         "contact_id",
@@ -187,11 +193,11 @@ def calibration_holdout(
         orders.where((F.col("purchase_date") > cal_end) & (F.col("purchase_date") <= obs_end))
         .groupBy(*by, "contact_id")
         .agg(
-            F.count_distinct(month_index("purchase_date")).alias("frequency_holdout"),
+            F.count_distinct(period_index("purchase_date", period)).alias("frequency_holdout"),
             *([F.sum(F.col("order_amount").cast("double")).alias("sales_holdout")] if with_sales else []),
         )
     )
-    duration = (month_index(obs_end) - month_index(cal_end)).cast("bigint")
+    duration = (period_index(obs_end, period) - period_index(cal_end, period)).cast("bigint")
     out = (
         cal.join(hold, [*by, "contact_id"], "left")
         .withColumn("frequency_holdout", F.coalesce(F.col("frequency_holdout"), F.lit(0)).cast("bigint"))

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from shopcast.functions.segments import segment_of
 from shopcast.operators import clv
 from shopcast.operators import customers as cu
+from shopcast.operators import purchase_fit
 from shopcast.operators import revenue as rv
 from shopcast.operators.lines import clean_percentile, valid_lines
 from shopcast.plans.common import lines, model_params
@@ -249,3 +250,8 @@ def clv_backtest_by_segment(
     history = clean_percentile(segmented.where(is_history), by=by)
     orders = cu.order_totals(history.unionByName(segmented.where(~is_history)), by=by)
     return rv.revenue_backtest(orders, calibration_end, observation_end, by).orderBy("segment")
+
+
+def compare_purchase_models(spark: SparkSession, base: str) -> DataFrame:
+    """Both purchase models by day, week and month: fitted up to 2013-03-31, held against purchases to 2013-12-31."""
+    return purchase_fit.compare_purchase_models(cu.order_totals(lines(spark, base)), "2013-03-31", "2013-12-31")

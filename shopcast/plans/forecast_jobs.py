@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.operators.tbats import backtest, forecast_tbats
+from shopcast.operators.tbats import backtest, fit_tbats, forecast_tbats
 from shopcast.plans.reports import daily_series_filled
 
 
@@ -34,3 +34,15 @@ def orders_forecast_next_year(spark: SparkSession, base: str) -> DataFrame:
 def forecast_accuracy_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Per segment and measure: TBATS accuracy and interval coverage on the last 90 days."""
     return backtest(daily_series_filled(spark, base), holdout=90)
+
+
+def forecast_model_structures(spark: SparkSession, base: str) -> DataFrame:
+    """The TBATS structure chosen for each segment and measure, and how well it fits.
+
+    ``box_cox`` and ``damping`` are null where the model has none; ``ar`` and
+    ``ma`` hold the coefficients of the errors' ARMA part.
+    """
+    chosen = fit_tbats(daily_series_filled(spark, base))
+    return chosen.select(
+        "segment", "measure", "box_cox", "trend", "damping", "periods", "harmonics", "ar", "ma", "aic", "converged"
+    )
