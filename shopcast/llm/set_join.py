@@ -235,7 +235,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, describe: Callable) -> DataFrame:
         for batch in batches:
             for values, node in describe(batch["text"]):
                 if wanted.repeated(mix(np.array([node]).view(np.uint64)))[0]:
-                    yield pa.record_batch([pa.array([node]), pa.array([values.tobytes()], pa.binary())], ["node", "elements"])
+                    yield pa.record_batch([pa.array([node]), pa.array([_packed(values)], pa.binary())], ["node", "elements"])
 
     return texts.mapInArrow(send, "node long, elements binary").groupBy("node").agg(F.first("elements").alias("elements"))
 
@@ -266,7 +266,7 @@ def links_within(stars: DataFrame, sets: DataFrame, least: float) -> DataFrame:
                     found += [(nodes[i], nodes[j]) for i, j in similar_sets(held, least)]
                     now, nodes, held = key, [], []
                 nodes.append(node)
-                held.append(np.frombuffer(elements, np.uint64))
+                held.append(_unpacked(elements))
             yield _links(found)
         yield _links([(nodes[i], nodes[j]) for i, j in similar_sets(held, least)])
 
@@ -274,6 +274,22 @@ def links_within(stars: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return rows.repartition("centre", "task").sortWithinPartitions("centre", "task").mapInArrow(link, "a long, b long")
 
 
+def _packed(elements: np.ndarray) -> bytes:
+    """Hashes shortened to their first 40 bits.
+
+    Sets are what takes most space on the way to their comparison.  Two
+    different elements of two sets of a thousand become equal once in a million
+    pairs, and then the pair counts as more alike by one element, never as less.
+    """
+    return np.unique(elements >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(elements: bytes) -> np.ndarray:
+    found = np.zeros((len(elements) // 5, 8), np.uint8)
+    found[:, :5] = np.frombuffer(elements, np.uint8).reshape(-1, 5)
+    return found.view("<u8").ravel()
+
+
 def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
