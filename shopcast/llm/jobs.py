@@ -63,7 +63,9 @@ def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_judged(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of all documents and whether each is kept."""
-    return quality.judge(read(spark, folder, "documents")).drop("text_hash")
+    judged = quality.judge(read(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in (*first, "text_hash")))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
