@@ -25,6 +25,8 @@ ARCHIVE_BYTES = 256 << 20
 #: Records less than this far apart are fetched with one read, up to READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Neighbouring records that one task reads; index rows are too small for Spark to tell the work behind them.
+TASK_BYTES = 32 << 20
 INDEX = "archive string, offset long, length long, url string, payload_digest string, page_id long, record_type string"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -156,8 +158,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
     ])
     places = index.select("archive", "offset", "length")
-    part = F.floor(F.col("offset") / (4 * READ_BYTES))
-    return places.repartition("archive", part).sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
+    part = F.floor(F.col("offset") / TASK_BYTES)
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + index.sparkSession.sparkContext.defaultParallelism
+    return places.repartition(tasks, "archive", part).sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
 
 
 def neighbours(places: list[dict]) -> Iterator[tuple[str, int, list[tuple[int, int]]]]:
