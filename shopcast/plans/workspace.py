@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +32,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "shopcast", job, uuid.uuid4().hex)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for tables that only the ``with`` block needs; it is removed at the block's end."""
+    folder = run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
