@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import period_index
@@ -36,6 +36,33 @@ def first_visits(lines: DataFrame) -> DataFrame:
     return lines.groupBy("contact_id").agg(F.min("purchase_date").alias("first_visit"))
 
 
+def time_to_return(lines: DataFrame) -> DataFrame:
+    """Per year of first visit, how many customers came back after how many days.
+
+    ``share_returned`` is the Kaplan-Meier estimate: at every number of days the
+    customers still at risk are those who were seen for at least so long, so
+    recent customers who may yet return do not pull the share down.  A further
+    order on the first day is no return.
+    """
+    own = Window.partitionBy("contact_id").orderBy("purchase_date")
+    visits = lines.select("contact_id", "purchase_date").distinct()
+    firsts = visits.select(
+        F.col("purchase_date").alias("first_visit"), F.lead("purchase_date").over(own).alias("back"), F.row_number().over(own).alias("visit")
+    ).where("visit = 1")
+    waits = attach_group_values(firsts, lines.agg(F.max("purchase_date").alias("end")))
+    steps = waits.groupBy(
+        F.year("first_visit").alias("first_year"), F.datediff(F.coalesce("back", "end"), "first_visit").alias("days")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("back").alias("returned"))
+    year = Window.partitionBy("first_year")
+    staying = F.product(1 - F.col("returned") / F.col("at_risk")).over(year.orderBy("days"))
+    return (
+        steps.withColumn("at_risk", F.sum("n").over(year.orderBy(F.desc("days"))))
+        .withColumn("share_returned", 1 - staying)
+        .where("returned > 0")
+        .select("first_year", "days", "at_risk", "returned", "share_returned")
+    )
+
+
 def customer_spans(lines: DataFrame) -> DataFrame:
     """First day, last day and total spend per customer."""
     return lines.groupBy("contact_id").agg(

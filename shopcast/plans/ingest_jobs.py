@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopcast.operators import curation
+from shopcast.operators.deliveries import delivery_quality
 from shopcast.plans.workspace import run_folder
 from shopcast.sources.line_files import parse_line_files
 from shopcast.sources.tables import read_order_lines, read_table
@@ -38,3 +40,10 @@ def merge_later_lines(spark: SparkSession, base: str) -> DataFrame:
     curation.write_next_version(spark, curation.start_history(read_order_lines(spark, base)), table)
     merged = curation.upsert_into(spark, table, read_order_lines(spark, base, "later_lines"))
     return merged.select(*curation.RAW_KEY, "loaded_at", "source")
+
+
+def delivery_quality_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, repeats, unusable and late lines of both exports per load day, to spot broken or missing deliveries."""
+    exports = {"history": "order_lines", "later": "later_lines"}
+    history, later = (read_order_lines(spark, base, table).withColumn("source", F.lit(source)) for source, table in exports.items())
+    return delivery_quality(history.unionByName(later))

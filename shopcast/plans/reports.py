@@ -141,6 +141,11 @@ def first_visits(spark: SparkSession, base: str) -> DataFrame:
     return cu.first_visits(cleaned(spark, base, distinct=False))
 
 
+def time_to_return(spark: SparkSession, base: str) -> DataFrame:
+    """How soon first-time customers come back, per year of their first visit."""
+    return cu.time_to_return(cleaned(spark, base, distinct=False))
+
+
 def customer_spans(spark: SparkSession, base: str) -> DataFrame:
     """Each customer's first day, last day and total spend on cleaned lines."""
     return cu.customer_spans(cleaned(spark, base))
