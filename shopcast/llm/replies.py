@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shopcast.plans.workspace import shared_root
 
 MARKS = r"^((?:[ \t]*>)+)[ \t]?"
-#: Of a line that more earlier messages wrote, only the latest so many count, and only after all other lines.
-MOST_AUTHORS = 64
-#: Turns whose uses of one line are numbered together.
+#: A line that more messages of a conversation wrote is scored once for all messages that quote it.
+FEW_AUTHORS = 64
+#: Turns whose best authors are found together.
 BLOCK = 1000
 
 
@@ -65,36 +65,72 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def _answered(lines: DataFrame) -> DataFrame:
     """The message that each quoting message answers.
 
-    The authors of a line are numbered by turn, so a quotation knows the numbers
-    of those before it and finds each by an equal key.  Numbers are counted in
-    blocks of turns, as one line can fill a long conversation.
+    A line with few authors is joined to each of them.  Lines with more are
+    not: messages of a conversation that quote the same set of them share one
+    score for every author, and each takes the best author before it.
     """
     key = ["conv_id", "a", "b"]
     uses = (
         lines.where("level < 2")
         .groupBy(*key, "turn")
         .agg(F.max((F.col("level") == 0).cast("long")).alias("wrote"), F.sum("level").alias("n"))
-        .withColumn("block", F.floor(F.col("turn") / BLOCK))
     )
-    blocks = uses.groupBy(*key, "block").agg(F.sum("wrote").alias("authors"), F.sum("n").alias("quoted"))
-    line = Window.partitionBy(*key)
-    earlier = F.sum("authors").over(line.orderBy("block")) - F.col("authors")
-    blocks = blocks.select(*key, "block", earlier.alias("earlier"), F.sum("quoted").over(line).alias("quoted")).where("quoted > 0")
-    within = F.sum("wrote").over(Window.partitionBy(*key, "block").orderBy("turn"))
-    numbered = uses.join(blocks.drop("quoted"), [*key, "block"]).withColumn("number", F.col("earlier") + within)
-    authors = numbered.where("wrote = 1").select(*key, "number", F.col("turn").alias("source"))
-    before = F.col("number") - F.col("wrote")
-    return (
-        numbered.where((F.col("n") > 0) & (before > 0))
-        .select(
-            *key, "turn", "n", (before <= MOST_AUTHORS).cast("long").alias("is_telling"),
-            F.explode(F.sequence(F.greatest(before - (MOST_AUTHORS - 1), F.lit(1)), before)).alias("number"),
-        )
-        .join(authors, [*key, "number"])
+    authors = F.sum("wrote").alias("authors")
+    known = uses.groupBy(*key).agg(authors, F.sum("n").alias("quoted")).where("authors > 0 and quoted > 0")
+    used = uses.join(known.select(*key, (F.col("authors") > FEW_AUTHORS).alias("is_common")), key)
+    wrote = used.where("wrote = 1").select(*key, "is_common", F.col("turn").alias("source"))
+    quoted = used.where("n > 0").select(*key, "is_common", "turn", "n")
+
+    rare = (
+        quoted.where("not is_common").drop("is_common")
+        .join(wrote.where("not is_common").drop("is_common"), key)
+        .where("source < turn")
         .groupBy("conv_id", "turn", "source")
-        .agg(F.sum(F.col("n") * F.col("is_telling")).alias("telling"), F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"))
+    )
+    line_set = F.sort_array(F.collect_list(F.struct("a", "b", "n")))
+    sets = quoted.where("is_common").groupBy("conv_id", "turn").agg(line_set.alias("lines")).withColumn("line_set", F.xxhash64("lines"))
+    scores = (
+        sets.groupBy("conv_id", "line_set").agg(F.first("lines").alias("lines"))
+        .select("conv_id", "line_set", F.inline("lines"))
+        .join(wrote.where("is_common").drop("is_common"), key)
+        .groupBy("conv_id", "line_set", "source")
+        .agg(F.sum("n").alias("common"))
+    )
+    sets = sets.drop("lines")
+    both = (
+        rare.join(sets, ["conv_id", "turn"], "left")
+        .join(scores, ["conv_id", "line_set", "source"], "left")
+        .select("conv_id", "turn", F.struct((F.col("n") + F.coalesce("common", F.lit(0))).alias("n"), "source").alias("best"))
+    )
+    return (
+        both.union(_best_before(sets, scores))
         .groupBy("conv_id", "turn")
-        .agg(F.max(F.struct("telling", "n", "source")).source.alias("reply_to"))
+        .agg(F.max("best").source.alias("reply_to"))
+    )
+
+
+def _best_before(sets: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each message's set of lines, the best score among earlier turns.
+
+    The running maximum is taken in blocks of turns, as one set can fill a long
+    conversation.
+    """
+    own = ["conv_id", "line_set"]
+    block = F.floor(F.col("turn") / BLOCK).alias("block")
+    score = F.struct(F.col("common").alias("n"), "source")
+    events = sets.select(*own, "turn", F.lit(None).cast("struct<n:long,source:long>").alias("score"), F.lit(True).alias("asks")).union(
+        scores.select(*own, F.col("source").alias("turn"), score.alias("score"), F.lit(False).alias("asks"))
+    ).select("*", block)
+    earlier = Window.partitionBy(*own).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.groupBy(*own, "block").agg(F.max("score").alias("top")).select(*own, "block", F.max("top").over(earlier).alias("top"))
+    within = Window.partitionBy(*own, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        events.withColumn("near", F.max("score").over(within))
+        .where("asks")
+        .join(blocks, [*own, "block"])
+        .select("conv_id", "turn", F.greatest("near", "top").alias("best"))
+        .where("best is not null")
     )
 
 
