@@ -24,3 +24,10 @@ def test_lines_are_read_once_for_limits_and_result(spark, scratch_dir):
     assert len(cleaned.collect()) == 1980
     final = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_distinct_values_are_counted_column_by_column(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (2, "b")], "x long, y string")
+    counts = distinct_counts(rows)
+    assert {tuple(r) for r in counts.collect()} == {("x", 2), ("y", 3)}
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
