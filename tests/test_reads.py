@@ -31,3 +31,15 @@ def test_distinct_values_are_counted_column_by_column(spark):
     counts = distinct_counts(rows)
     assert {tuple(r) for r in counts.collect()} == {("x", 2), ("y", 3)}
     assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_lines_are_sorted_by_day_and_repeats_of_old_ones_found(spark, scratch_dir):
+    history = _lines(spark)
+    customer_spans.start_table(spark, history, scratch_dir)
+    stored = spark.read.parquet(os.path.join(scratch_dir, "lines")).select(F.spark_partition_id().alias("p"), "purchase_date").collect()
+    days = [(r.p, r.purchase_date) for r in stored]
+    assert days == sorted(days)
+    new = history.limit(1).withColumn("order_id", F.lit(-1).cast("long")).withColumn("purchase_date", F.lit("2014-02-01"))
+    customer_spans.upsert_batch(spark, history.where("order_id < 10").union(new), 0, scratch_dir)
+    after = customer_spans.read_customers(spark, scratch_dir).agg(F.sum("lines"), F.max("last_visit")).first()
+    assert tuple(after) == (2001, dt.date(2014, 2, 1))
