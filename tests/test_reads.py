@@ -1,10 +1,13 @@
-"""How often jobs read their lines, and how wide the rows are that they count."""
+"""How often jobs read and compute the same thing, and how wide the rows are that they count."""
 
 import datetime as dt
 import os
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from shopcast.functions import special
 from shopcast.operators.lines import clean_percentile, valid_lines
 from shopcast.operators.profiling import distinct_counts
 from shopcast.streaming import customer_spans
@@ -43,3 +46,12 @@ def test_stored_lines_are_sorted_by_day_and_repeats_of_old_ones_found(spark, scr
     customer_spans.upsert_batch(spark, history.where("order_id < 10").union(new), 0, scratch_dir)
     after = customer_spans.read_customers(spark, scratch_dir).agg(F.sum("lines"), F.max("last_visit")).first()
     assert tuple(after) == (2001, dt.date(2014, 2, 1))
+
+
+def test_equal_summaries_share_one_series(monkeypatch):
+    summed, sums = [], special.hyp2f1_np
+    monkeypatch.setattr(special, "hyp2f1_np", lambda *args: summed.append(len(args[0])) or sums(*args))
+    columns = [pd.Series([v, w] * 500) for v, w in ((1.0, 2.0), (1.0, 1.0), (1.0, 1.0), (0.5, 0.5), (60, 60))]
+    # 2F1(1, 1; 1; z) = 1 / (1 - z) and 2F1(2, 1; 1; z) = 1 / (1 - z)^2.
+    assert special._series_of_batch(*columns).tolist() == pytest.approx([2.0, 4.0] * 500)
+    assert summed == [2]
