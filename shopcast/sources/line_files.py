@@ -55,6 +55,20 @@ def _as_integer(s):
     return F.when(t.rlike(INTEGER_TEXT), F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
 
 
+def _typed(fields):
+    """The texts of a line's fields, null for empty ones, and their typed values; ``fields`` maps names to texts."""
+    text = {c: F.when(fields[c] != "", fields[c]) for c in EXPORT_COLUMNS}
+    quantity, amount = F.trim(text["quantity"]), F.trim(text["sales_amount"])
+    return F.struct(
+        *[text[c].alias(f"_{c}") for c in EXPORT_COLUMNS],
+        *[_as_integer(text[c]).alias(c) for c in ("contact_id", "order_id", "product_id")],
+        parse_day(text["purchase_date"]).alias("purchase_date"),
+        F.when(quantity.rlike(NUMBER_TEXT), quantity.try_cast("double")).alias("quantity"),
+        F.when(amount.rlike(AMOUNT_TEXT), amount.try_cast("decimal(18,2)")).alias("sales_amount"),
+        text["channel"].alias("channel"),
+    )
+
+
 def parse_line_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split line rows into typed order lines and quarantined lines.
 
@@ -73,26 +87,11 @@ def parse_line_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.from_csv(F.col("line_text"), _POS_SCHEMA, _CSV_OPTIONS).alias("_f"),
     )
     parsed = split.join(headers, "file_name", "left")
-    raw = F.array(*[F.col("_f")[f"f{i}"] for i in range(FIELDS)])
-
-    def field(name):
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        v = F.when(pos > 0, F.element_at(raw, F.greatest(pos, F.lit(1))))
-        return F.when(v != "", v)
-
-    cols = {c: field(c) for c in EXPORT_COLUMNS}
+    fields = F.map_from_arrays("header", F.array(*[F.col("_f")[f"f{i}"] for i in range(FIELDS)]))
+    # Typed inside an array, each line is typed once: conditions on typed columns stay above it, and the
+    # generated code stays small enough for the JVM to compile.
     typed = parsed.select(
-        "file_name", "line_no", "line_text", "header_ok", "_n",
-        *[cols[c].alias(f"_{c}") for c in EXPORT_COLUMNS],
-    ).select(
-        "*",
-        _as_integer(F.col("_contact_id")).alias("contact_id"),
-        _as_integer(F.col("_order_id")).alias("order_id"),
-        _as_integer(F.col("_product_id")).alias("product_id"),
-        parse_day(F.col("_purchase_date")).alias("purchase_date"),
-        F.when(F.trim(F.col("_quantity")).rlike(NUMBER_TEXT), F.trim(F.col("_quantity")).try_cast("double")).alias("quantity"),
-        F.when(F.trim(F.col("_sales_amount")).rlike(AMOUNT_TEXT), F.trim(F.col("_sales_amount")).try_cast("decimal(18,2)")).alias("sales_amount"),
-        F.col("_channel").alias("channel"),
+        "file_name", "line_no", "line_text", "header_ok", "_n", F.inline(F.transform(F.array(F.when(F.col("header_ok"), fields)), _typed))
     )
 
     def bad_optional(name):
@@ -110,9 +109,6 @@ def parse_line_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(bad_optional("sales_amount"), F.lit("sales_amount is not a number with at most two decimals"))
     )
     checked = typed.withColumn("reason", reason)
-    lines = checked.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "contact_id", "order_id", "product_id", "purchase_date",
-        "quantity", "sales_amount", "channel",
-    )
+    lines = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *EXPORT_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason")
     return lines, quarantine

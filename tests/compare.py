@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
+import re
 
 import duckdb
 
@@ -63,3 +66,15 @@ def rows_equal(spark_rows, duck_rows, rel=1e-6):
         if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b)):
             return False, f"row {i} differs: {a} vs {b}"
     return True, ""
+
+
+def largest_method(df) -> int:
+    """Bytes of the largest method that Spark generates for a query; the JVM compiles none over 8000."""
+    adaptive, text = df.sparkSession.conf.get("spark.sql.adaptive.enabled"), io.StringIO()
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(text):
+            df.select("*").explain("codegen")
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())))

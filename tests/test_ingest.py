@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopcast.operators import curation
 from shopcast.sources.line_files import EXPORT_COLUMNS, parse_line_files
 from shopcast.sources.tables import read_order_lines, read_table
+from tests.compare import largest_method
 
 SCHEMA = "file_name string, line_no int, line_text string, arrived_at timestamp"
 T0 = dt.datetime(2014, 7, 9, 8, 0, 0)
@@ -132,6 +133,11 @@ def test_landed_files_match_brute_force(spark, sf001):
     assert lines.count() + bad.count() == data_lines
 
 
+def test_parsing_stays_small_enough_to_be_compiled(spark, sf001):
+    for table in parse_line_files(read_table(spark, sf001, "line_files")):
+        assert largest_method(table) < 8000
+
+
 def test_curation_rerun_replaces_output(spark, sf001, scratch_dir):
     good, bad = curation.curate_lines(read_order_lines(spark, sf001))
     table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
