@@ -21,3 +21,7 @@ def test_customers_are_observed_to_the_last_line(spark):
     lines = lines.withColumn("sales_amount", lines.sales_amount.cast("decimal(18,2)"))
     summary = customers.rfm_summary(customers.order_totals(lines, with_last_day=True))
     assert {r.contact_id: r["T"] for r in summary.collect()} == {1: 2, 2: 1}
+
+
+def test_a_day_is_read_with_one_expression_on_its_text(spark):
+    assert str(parse_day("day")).count("regexp") == 1
