@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopcast.functions.segments import segment_of
 from shopcast.operators import clv, customers
+from shopcast.operators.lines import clean_percentile
 from shopcast.operators.tbats import forecast_tbats
+from shopcast.plans import common
 from shopcast.streaming import daily_sales
 
 
@@ -73,6 +76,17 @@ def test_a_dominant_customer_is_split_over_tasks(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_segment_summaries_read_the_lines_once(spark, sf001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        segmented = common.lines(spark, sf001).withColumn("segment", segment_of("channel"))
+        summary = customers.observed_summary(clean_percentile(segmented, by=["segment"]), by=["segment"])
+        assert summary._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_open_days_appear_once_and_only_at_the_end_of_input(spark, scratch_dir):
     landing, out, state = (os.path.join(scratch_dir, x) for x in ("landing", "out", "state"))
 
