@@ -98,3 +98,16 @@ def test_deliveries_count_repeats_where_they_arrive(spark):
     got = {r.load_day.day: tuple(r)[2:] for r in deliveries.delivery_quality(raw).collect()}
     assert got == {1: (2, 1, 0, 0, 0), 2: (1, 0, 1, 0, 0), 3: (0, 0, 0, 0, 0), 4: (2, 1, 0, 1, 1)}
     assert deliveries.delivery_quality(raw.where("false")).collect() == []
+
+
+def test_rows_are_made_once_for_equal_groups(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def score(x):
+        made.add(1)
+        return x
+
+    rows = spark.range(100).select(F.udf(score, "long")("id").alias("value"))
+    groups = outcomes.equal_groups(rows, [F.desc("value")], 10, "g").groupBy("g").count().collect()
+    assert sorted(map(tuple, groups)) == [(g, 10) for g in range(1, 11)]
+    assert made.value == 100
