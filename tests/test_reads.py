@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcast.functions import special
+from shopcast.operators.customers import order_totals
 from shopcast.operators.lines import clean_percentile, valid_lines
 from shopcast.operators.profiling import distinct_counts
 from shopcast.streaming import customer_spans
@@ -55,3 +56,11 @@ def test_equal_summaries_share_one_series(monkeypatch):
     # 2F1(1, 1; 1; z) = 1 / (1 - z) and 2F1(2, 1; 1; z) = 1 / (1 - z)^2.
     assert special._series_of_batch(*columns).tolist() == pytest.approx([2.0, 4.0] * 500)
     assert summed == [2]
+
+
+def test_lines_are_dealt_out_once_for_distinct_lines_and_order_totals(spark):
+    lines = _lines(spark, 200)
+    totals = order_totals(valid_lines(lines.union(lines)))
+    assert {r.lines for r in totals.collect()} == {1} and totals.count() == 200
+    final = totals._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1
