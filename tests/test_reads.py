@@ -58,6 +58,15 @@ def test_equal_summaries_share_one_series(monkeypatch):
     assert summed == [2]
 
 
+def test_batches_of_a_task_share_their_series(monkeypatch):
+    summed, sums = [], special.hyp2f1_np
+    monkeypatch.setattr(special, "hyp2f1_np", lambda *args: summed.append(len(args[0])) or sums(*args))
+    first, second = ([pd.Series([v]) for v in (a, 1.0, 1.0, 0.5, 60)] for a in (1.0, 2.0))
+    found = [s.tolist() for s in special._series_of_task(iter([first, second, first]))]
+    assert found == [pytest.approx([v]) for v in (2.0, 4.0, 2.0)]
+    assert summed == [1, 1]
+
+
 def test_lines_are_dealt_out_once_for_distinct_lines_and_order_totals(spark):
     lines = _lines(spark, 200)
     totals = order_totals(valid_lines(lines.union(lines)))
