@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcast.functions import special
-from shopcast.operators.customers import order_totals
+from shopcast.functions.segments import segment_of
+from shopcast.operators.customers import calibration_holdout, order_totals
 from shopcast.operators.lines import clean_percentile, valid_lines
 from shopcast.operators.profiling import distinct_counts
 from shopcast.streaming import customer_spans
@@ -67,6 +68,16 @@ def test_batches_of_a_task_share_their_series(monkeypatch):
     assert summed == [1, 1]
 
 
+def test_calibration_and_later_sales_read_lines_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines")
+    _lines(spark).write.parquet(path)
+    segmented = valid_lines(spark.read.parquet(path)).withColumn("segment", segment_of("channel"))
+    split = calibration_holdout(order_totals(segmented, ["segment"]), "2013-06-30", "2013-12-31", ["segment"], with_sales=True)
+    assert split.agg(F.sum("frequency_holdout")).first()[0] > 0 and len(split.collect()) == 50
+    final = split._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+
+
 def test_lines_are_dealt_out_once_for_distinct_lines_and_order_totals(spark):
     lines = _lines(spark, 200)
     totals = order_totals(valid_lines(lines.union(lines)))
