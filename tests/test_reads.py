@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from shopcast.functions.segments import segment_of
 from shopcast.operators.customers import calibration_holdout, order_totals
 from shopcast.operators.lines import clean_percentile, valid_lines
 from shopcast.operators.profiling import distinct_counts
+from shopcast.operators.revenue import training_summary
 from shopcast.streaming import customer_spans
 
 
@@ -68,6 +70,22 @@ def test_batches_of_a_task_share_their_series(monkeypatch):
     assert summed == [1, 1]
 
 
+def test_summaries_read_and_clean_lines_once_for_their_last_day(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines")
+    # An amount of 0 is cleaned away, but the training lines still last until its day.
+    late = _lines(spark, 1).withColumn("purchase_date", F.lit("2014-02-01"))
+    _lines(spark).union(late).write.parquet(path)
+    ends = {}
+    for to_cleaned in (True, False):
+        summary = training_summary(valid_lines(spark.read.parquet(path)), observe_to_cleaned=to_cleaned)
+        ends[to_cleaned] = {r.contact_id: r["T"] for r in summary.collect()}
+        final = summary._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1
+        # Distinct lines are made for the limits and for the orders, each in two steps.
+        assert len(re.findall(r"HashAggregate\(keys=\[[^]]*sales_amount", final)) == 4
+    assert len(ends[True]) == 49 + 1 and {ends[False][c] - t for c, t in ends[True].items()} == {2}
+
+
 def test_calibration_and_later_sales_read_lines_once(spark, scratch_dir):
     path = os.path.join(scratch_dir, "lines")
     _lines(spark).write.parquet(path)
