@@ -70,6 +70,14 @@ def test_batches_of_a_task_share_their_series(monkeypatch):
     assert summed == [1, 1]
 
 
+def test_the_text_of_a_day_is_read_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines")
+    _lines(spark, 20).write.parquet(path)
+    valid = valid_lines(spark.read.parquet(path), distinct=False)
+    assert valid.count() == 20
+    assert valid._jdf.queryExecution().executedPlan().toString().count("regexp_replace") == 1
+
+
 def test_summaries_read_and_clean_lines_once_for_their_last_day(spark, scratch_dir):
     path = os.path.join(scratch_dir, "lines")
     # An amount of 0 is cleaned away, but the training lines still last until its day.
